@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from tidemark.session import CHECKPOINT_CONF, build_session
+from tidemark.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -15,10 +15,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="tidemark-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app_name="tidemark-tests", shuffle_partitions=8,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="tidemark-test-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="tidemark-test-"))
     yield session
     session.stop()
 

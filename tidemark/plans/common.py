@@ -106,7 +106,9 @@ def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_MATCHES_SQL = """
 current_matches AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY updated_at DESC) AS rn FROM matches)
+    SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY updated_at DESC,
+      competition DESC NULLS LAST, season DESC NULLS LAST, matchday DESC NULLS LAST, kickoff DESC NULLS LAST, home_club_id DESC NULLS LAST, away_club_id DESC NULLS LAST, status DESC NULLS LAST, home_goals DESC NULLS LAST, away_goals DESC NULLS LAST, home_xg DESC NULLS LAST, away_xg DESC NULLS LAST, attendance DESC NULLS LAST, odds_home DESC NULLS LAST, odds_draw DESC NULLS LAST, odds_away DESC NULLS LAST, temperature_c DESC NULLS LAST, rain_mm DESC NULLS LAST, wind_kmh DESC NULLS LAST) AS rn
+    FROM matches)
   WHERE rn = 1),
 played AS (
   SELECT * FROM current_matches

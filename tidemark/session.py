@@ -15,7 +15,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "tidemark",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """Return a SparkSession with the settings the library assumes.
 
     AQE stays on so Spark coalesces small shuffles and splits skewed join partitions at run time
@@ -34,21 +34,28 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return builder.getOrCreate()
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, written tables and streaming state.
 
-    On a cluster this is ``spark.checkpoint.dir`` (a shared file system path). When the session has
-    none -- a local run -- a fresh folder is created and registered, so checkpoints still work.
+    On a cluster this is ``spark.checkpoint.dir`` (a shared file system path) as the session was
+    started with. When the session has none -- a local run -- a fresh folder is created and
+    registered as the checkpoint folder, so checkpoints still work.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="tidemark-")
-        _log.warning("spark.checkpoint.dir is unset; using local folder %s (local runs only)", path)
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc = spark.sparkContext
+    path = sc.getConf().get(CHECKPOINT_CONF, None)
+    if path:
+        return path
+    current = sc.getCheckpointDir()
+    if current:
+        return os.path.dirname(current.rstrip("/"))
+    path = tempfile.mkdtemp(prefix="tidemark-")
+    _log.warning("spark.checkpoint.dir is unset; using local folder %s (local runs only)", path)
+    sc.setCheckpointDir(path)
     return path
 
 
@@ -60,3 +67,10 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_dir(spark: SparkSession, name: str) -> str:
     """A stable folder below the work folder for a named, re-runnable table."""
     return os.path.join(work_dir(spark), "tables", name)
+
+
+def feed_table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A stable table folder for one named table fed from one source location."""
+    import hashlib
+    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+    return table_dir(spark, f"{name}-{digest}")
