@@ -28,8 +28,9 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if v == 0:
-            return 0.0
+        if abs(v) < 1e-6:
+            # tiny values come from cancellation; compare them on an absolute scale
+            return round(v, 12) + 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.{digits}g}") if v != 0 else 0.0
@@ -50,13 +51,17 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def assert_matches(spark_df, data_dir: str, sql: str, digits: int = 8):
-    """Row multisets are equal after rounding numbers to ``digits`` significant figures."""
+def assert_matches(spark_df, data_dir: str, sql: str, digits: int = 8, ignore: tuple = ()):
+    """Row multisets are equal after rounding numbers to ``digits`` significant figures.
+
+    Columns named in ``ignore`` (values SQL cannot state, such as distribution tails) are left out.
+    """
     cols = spark_df.columns
-    got = [tuple(_norm(r[c], digits) for c in cols) for r in spark_df.collect()]
     dcols, drows = duck_rows(data_dir, sql)
     assert [c.lower() for c in dcols] == [c.lower() for c in cols], (dcols, cols)
-    want = [tuple(_norm(v, digits) for v in r) for r in drows]
+    keep = [i for i, c in enumerate(cols) if c not in ignore]
+    got = [tuple(_norm(r[cols[i]], digits) for i in keep) for r in spark_df.collect()]
+    want = [tuple(_norm(r[i], digits) for i in keep) for r in drows]
     got.sort(key=_key)
     want.sort(key=_key)
     assert len(got) == len(want), (len(got), len(want))

@@ -12,7 +12,7 @@ from tidemark.functions.columns import safe_div
 from tidemark.functions.stats import chi2_pvalue, pearson_p
 from tidemark.operators.funnel import funnel_flows as _flows
 from tidemark.operators.funnel import funnel_metrics
-from tidemark.plans.common import current_matches
+from tidemark.plans.common import CURRENT_MATCHES_SQL, current_matches
 from tidemark.session import run_dir
 from tidemark.sources.tables import load
 
@@ -204,7 +204,6 @@ funnel AS (
          CASE WHEN volume <> 0 THEN round_even(committed_volume / volume * 100, 1) END AS volume_share_pct
   FROM f1)"""
 
-from tidemark.plans.common import CURRENT_MATCHES_SQL  # noqa: E402
 
 FAN_FUNNEL_SQL = f"WITH {CURRENT_MATCHES_SQL}, {FAN_FUNNEL_ROWS_SQL} SELECT * FROM funnel"
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import result_letter, safe_div, season_start_year, season_text
 from tidemark.operators.standings import cumulative_on_grid, period_grid, run_length
-from tidemark.plans.common import club_rows, current_matches as _current_matches, played_matches
+from tidemark.plans.common import CURRENT_MATCHES_SQL, club_rows, played_matches
+from tidemark.plans.common import current_matches as _current_matches
 from tidemark.session import feed_table_dir
 from tidemark.sources.current import latest_per_key
 from tidemark.sources.tables import load
@@ -240,7 +241,6 @@ def historical_base_rate(spark: SparkSession, data_dir: str, top_n: int = 4) ->
 
 # ---------------------------------------------------------------- DuckDB statements of the results
 
-from tidemark.plans.common import CURRENT_MATCHES_SQL  # noqa: E402
 
 CURRENT_MATCHES_TABLE_SQL = f"WITH {CURRENT_MATCHES_SQL} SELECT * FROM current_matches"
 
