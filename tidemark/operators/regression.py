@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import work_dir
+
 
 def gram_aggs(xs: Sequence[Column], y: Column) -> list[Column]:
     """Aggregates n, X'X (upper triangle), X'y and y'y for design columns ``xs``."""
@@ -89,6 +91,9 @@ def logistic_fit(df: DataFrame, xs: dict[str, Column], label: Column, max_iter:
     p = len(names)
     design = df.select(*[xs[n].cast("double").alias(f"_x{i}") for i, n in enumerate(names)],
                        label.cast("double").alias("_y")).dropna()
+    # every Newton step re-reads the rows: cut the lineage once in the shared checkpoint folder
+    work_dir(df.sparkSession)
+    design = design.checkpoint()
     cols = [F.col(f"_x{i}") for i in range(p)]
     beta = np.zeros(p)
     for _ in range(max_iter):
