@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tidemark.operators.regression import ols_by_group
 from tidemark.plans.common import CURRENT_MATCHES_SQL, club_rows, played_matches
 from tidemark.plans.league import STANDINGS_SQL, standings_table
+from tidemark.session import work_dir
 from tidemark.sources.tables import load
 
 CONTROL_WINDOW = 10
@@ -104,9 +105,12 @@ def did_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.stddev_samp("c").alias("_sd")))
     out = treated.join(cc, "change_id", "left").join(ch.select("change_id", "reason", "compensation"), "change_id")
     n = F.coalesce(F.col("controls"), F.lit(0))
-    return (out.withColumn("controls", n.cast("bigint"))
-            .withColumn("did", F.col("treated_change") - F.col("control_change"))
-            .withColumn("se", F.when(n >= 2, F.col("_sd") / F.sqrt(n))))
+    out = (out.withColumn("controls", n.cast("bigint"))
+           .withColumn("did", F.col("treated_change") - F.col("control_change"))
+           .withColumn("se", F.when(n >= 2, F.col("_sd") / F.sqrt(n))))
+    # one row per change, reused by several aggregates downstream: cut the lineage once
+    work_dir(spark)
+    return out.checkpoint()
 
 
 def coach_change_did(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,9 @@ def ingest_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
     bad.write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
     good = (v.where(F.col("reason").isNull()).withColumn("event_type", F.col("_canon"))
             .withColumn("match_date", F.to_date("event_ts")).select(*cols, "match_date"))
-    good.write.mode("overwrite").partitionBy("match_date").parquet(os.path.join(base, "current"))
+    # range partitioning on (date, event_id) packs small days into one file and splits large ones
+    (good.repartitionByRange("match_date", "event_id").write.mode("overwrite").partitionBy("match_date")
+     .parquet(os.path.join(base, "current")))
     return spark.read.parquet(os.path.join(base, "current")).select(*cols)
 
 
