@@ -80,8 +80,11 @@ class Separation(RuntimeError):
 
 
 def logistic_fit(df: DataFrame, xs: dict[str, Column], label: Column, max_iter: int = 100,
-                 tol: float = 1e-10) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Unpenalised logistic regression by Newton steps; returns names, coefficients and covariance.
+                 tol: float = 1e-10, l2: float = 0.0) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Logistic regression by Newton steps; returns names, coefficients and covariance.
+
+    ``l2`` adds a ridge penalty on every coefficient but one named ``intercept`` (0 = maximum
+    likelihood, used for inference; a small penalty keeps predictive fits finite on separable data).
 
     Each step is one distributed aggregate of the gradient and the Fisher information at the
     current coefficients. Raises :class:`Separation` when the iteration does not converge or the
@@ -112,12 +115,17 @@ def logistic_fit(df: DataFrame, xs: dict[str, Column], label: Column, max_iter:
         for i in range(p):
             for j in range(i, p):
                 h[i, j] = h[j, i] = r[f"h{i}_{j}"]
+        if l2 > 0:
+            pen = np.full(p, l2)
+            pen[[i for i, n in enumerate(names) if n == "intercept"]] = 0.0
+            h = h + np.diag(pen)
+            g = g - pen * beta
         if not np.all(np.isfinite(h)) or np.linalg.matrix_rank(h) < p:
             raise Separation("information matrix is singular")
         step = np.linalg.solve(h, g)
         beta = beta + step
         if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))):
-            if r["nll"] is not None and r["nll"] < 1e-6 * r["n"]:
+            if l2 == 0 and r["nll"] is not None and r["nll"] < 1e-6 * r["n"]:
                 raise Separation("perfect fit")
             return names, beta, np.linalg.inv(h)
     raise Separation("Newton steps did not converge")
