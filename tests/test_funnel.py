@@ -61,3 +61,22 @@ def test_zero_clamps(spark):
     got = {r.unit: r for r in funnel_metrics(df).collect()}
     assert got[1].casual_volume == 0 and got[1].conversion_pct is None
     assert got[2].committed_volume is None and got[2].committed_pct is None and got[2].volume_share_pct is None
+
+
+def test_golden_statistics(spark):
+    """The published statistics of the twenty golden units."""
+    rows = [line.split(",") for line in GOLDEN.splitlines()]
+    df = spark.createDataFrame([("g", int(r[1]), int(r[2]), int(r[3])) for r in rows],
+                               "season string, reach bigint, volume bigint, committed bigint")
+    # the published chi-square tests commitment against the average crowd
+    r = funnel.funnel_tests(funnel_metrics(df), ["season"], chi_total="avg_volume").collect()[0]
+    assert r.n == 20 and r.chi2_dof == 19
+    assert r.chi2 == pytest.approx(64236.0126, rel=1e-8)
+    assert r.r_reach_conv == pytest.approx(-0.630805, abs=1e-6)
+    assert r.p_reach_conv == pytest.approx(0.002863, abs=1e-6)
+    assert r.r_commit_avg == pytest.approx(-0.307500, abs=1e-6)
+    assert r.p_commit_avg == pytest.approx(0.187215, abs=1e-6)
+    assert r.slope == pytest.approx(-2.606370e-08, rel=1e-6)
+    assert r.intercept == pytest.approx(1.179848, abs=1e-6)
+    assert (r.mean_conversion_pct, r.mean_committed_pct, r.mean_volume_share_pct) == pytest.approx(
+        (0.863695, 69.525, 69.525), abs=1e-6)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import work_dir
+
 
 def ndcg_at(df: DataFrame, by: Sequence[str], score: str, relevance: str, key: str,
             ks: Sequence[int] = (10, 30)) -> DataFrame:
@@ -76,3 +78,23 @@ def average_rank(df: DataFrame, by: Sequence[str], value: str, name: str) -> Dat
     le = F.count(F.lit(1)).over(upto)
     eq = F.count(F.lit(1)).over(same)
     return df.withColumn(name, le - (eq - 1) / 2.0)
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Exact row numbers 1..n in one global order without moving every row into one task.
+
+    ``orderBy`` range-partitions and sorts the rows; each row records its partition and a
+    monotonically increasing id (consecutive within a partition). The sorted rows are
+    checkpointed so those values are fixed, partition sizes are counted (one row per partition)
+    and turned into offsets, and each row's number is its partition offset plus its position in
+    the partition. ``order`` must be a total order (end it with a key) for a deterministic result.
+    """
+    work_dir(df.sparkSession)
+    s = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+         .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+    counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    return (s.join(F.broadcast(offsets.select("_pid", "_off", "_m0")), "_pid")
+            .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("int"))
+            .drop("_pid", "_mid", "_off", "_m0"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import safe_div
 from tidemark.operators import attribution, graphs
 from tidemark.operators.funnel import funnel_stages
+from tidemark.operators.ranking import global_row_number
 from tidemark.plans.common import CURRENT_MATCHES_SQL, current_events, current_matches
 from tidemark.session import feed_table_dir
 from tidemark.sources.current import latest_per_key
@@ -133,9 +134,8 @@ def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     j = (li.join(lt, ["team_id", "player_id"], "full").join(sh, ["team_id", "player_id"], "full")
          .fillna(0.0, ["last_touch", "linear", "shapley"]))
     j = j.withColumn("gap", F.col("shapley") - F.col("last_touch"))
-    rank = F.row_number().over(Window.orderBy(F.col("gap").desc(), "team_id", "player_id"))
-    return j.select("team_id", "player_id", "last_touch", "linear", "shapley", "gap",
-                    rank.cast("int").alias("undervalued_rank"))
+    ranked = global_row_number(j, [F.col("gap").desc(), F.col("team_id"), F.col("player_id")], "undervalued_rank")
+    return ranked.select("team_id", "player_id", "last_touch", "linear", "shapley", "gap", "undervalued_rank")
 
 
 # ---------------------------------------------------------------- passing networks

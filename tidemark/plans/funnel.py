@@ -85,12 +85,21 @@ def funnel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season: chi-square of committed vs not, Pearson tests, fitted line and mean percentages."""
+    return funnel_tests(fan_funnel_rows(spark, data_dir), ["season"])
+
+
+def funnel_tests(f: DataFrame, by: list[str], chi_total: str = "reach") -> DataFrame:
+    """Per group of funnel rows: independence chi-square of [committed, chi_total - committed]
+    (floored at 0; Yates only with one degree of freedom; ``chi_total`` is reach by default,
+    avg_volume tests commitment against the average crowd instead), Pearson r and p of reach against conversion and of committed
+    share against average volume, the fitted line of conversion on reach and the unweighted means
+    of the rounded percentages. Rows missing any used value are skipped; undefined statistics
+    (n < 3, zero variance) are NULL."""
     used = ["reach", "committed", "avg_volume", "conversion_pct", "committed_pct", "volume_share_pct"]
-    f = fan_funnel_rows(spark, data_dir)
     for c in used:
         f = f.where(F.col(c).isNotNull())
-    f = f.withColumn("not_committed", F.greatest(F.col("reach") - F.col("committed"), F.lit(0)))
-    w = Window.partitionBy("season")
+    f = f.withColumn("not_committed", F.greatest(F.col(chi_total) - F.col("committed"), F.lit(0)))
+    w = Window.partitionBy(*by)
     g = (f.withColumn("row_tot", (F.col("committed") + F.col("not_committed")).cast("double"))
          .withColumn("c1", F.sum("committed").over(w).cast("double"))
          .withColumn("c2", F.sum("not_committed").over(w).cast("double"))
@@ -105,7 +114,7 @@ def funnel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(e > 0, adj * adj / e)
     g = (g.withColumn("cell", cell("committed", "c1") + cell("not_committed", "c2"))
          .withColumn("bad", F.when((F.col("row_tot") <= 0), 1).otherwise(0)))
-    agg = g.groupBy("season").agg(
+    agg = g.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("cell").alias("chi2_raw"), F.max("bad").alias("bad"),
         F.min("c1").alias("c1"), F.min("c2").alias("c2"),
@@ -130,7 +139,7 @@ def funnel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
            .withColumn("p_commit_avg", pearson_p(F.col("r_commit_avg"), F.col("n")))
            .withColumn("slope", F.when(F.col("n") >= 3, F.col("slope")))
            .withColumn("intercept", F.when(F.col("n") >= 3, F.col("intercept"))))
-    return out.select("season", "n", "chi2", "chi2_dof", "chi2_p", "significant", "r_reach_conv",
+    return out.select(*by, "n", "chi2", "chi2_dof", "chi2_p", "significant", "r_reach_conv",
                       "p_reach_conv", "r_commit_avg", "p_commit_avg", "slope", "intercept",
                       "mean_conversion_pct", "mean_committed_pct", "mean_volume_share_pct")
 
