@@ -68,3 +68,9 @@ def season_text(start_year: Column) -> Column:
 def trimmed_type(c: str | Column = "event_type") -> Column:
     """Event type compared without surrounding spaces and case."""
     return F.lower(F.trim(col_(c)))
+
+
+def per_exposure(count: str | Column, exposure: str | Column, per: float = 90.0) -> Column:
+    """A count per ``per`` units of exposure (per 90 minutes by default); NULL on zero exposure."""
+    e = col_(exposure).cast("double")
+    return F.when(e != 0, col_(count).cast("double") / e * F.lit(per))

@@ -18,7 +18,7 @@ from tidemark.operators import attribution, graphs
 from tidemark.operators.funnel import funnel_stages
 from tidemark.operators.ranking import global_row_number
 from tidemark.plans.common import CURRENT_MATCHES_SQL, current_events, current_matches
-from tidemark.session import feed_table_dir
+from tidemark.session import feed_table_dir, work_dir
 from tidemark.sources.current import latest_per_key
 from tidemark.sources.tables import SCHEMAS, load
 
@@ -99,8 +99,11 @@ def paths(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataF
     n = F.size("_t")
     start = F.greatest(n - lookback + 1, F.lit(1))
     touches = F.transform(F.slice("_t", start, lookback), lambda s: s["player_id"])
-    return agg.select(*key, "converted", touches.alias("touches_list"), n.cast("int").alias("n_touches")).withColumn(
+    out = agg.select(*key, "converted", touches.alias("touches_list"), n.cast("int").alias("n_touches")).withColumn(
         "actors", F.size(F.array_distinct("touches_list")).cast("int"))
+    # one row per possession, read by several attribution models: cut the event lineage once
+    work_dir(spark)
+    return out.checkpoint()
 
 
 def possession_paths(spark: SparkSession, data_dir: str) -> DataFrame:

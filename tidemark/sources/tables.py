@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _S, _I, _D, _B = T.LongType(), T.StringType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
@@ -111,3 +112,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         return read_table(spark, path, SCHEMAS[name])
     return spark.read.parquet(path)
+
+
+def stack_periods(frames: dict[str, DataFrame], period: str = "season") -> DataFrame:
+    """Tag each frame with its period and stack them by column name (missing columns become NULL)."""
+    out = None
+    for key, df in frames.items():
+        tagged = df.withColumn(period, F.lit(key))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("no frames to stack")
+    return out
