@@ -28,3 +28,20 @@ def test_stack_periods_and_rates(spark):
     got = {r.id: r for r in s.withColumn("per90", per_exposure("goals", "minutes")).collect()}
     assert got[1].season == "2019-20" and got[1].minutes is None and got[1].per90 is None
     assert got[2].per90 == pytest.approx(2.5)
+
+
+def test_sequence_context_across_partitions(spark):
+    from tidemark.operators.sequences import sequence_context
+    import random
+    rnd = random.Random(4)
+    # one hot key with most rows, a few small keys; some values missing
+    rows = [(1 if i < 300 else 2 + i % 5, i, None if rnd.random() < 0.3 else float(i)) for i in range(340)]
+    df = spark.createDataFrame(rows, "k int, t int, v double")
+    got = {r.t: r for r in sequence_context(df, "k", ["t"], lags=["t"], tails=["v"], n=3, partitions=9).collect()}
+    by_key = {}
+    for k, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        prev = by_key.setdefault(k, [])
+        earlier = [x for _, x in prev if x is not None]
+        assert got[t].prev_t == (prev[-1][0] if prev else None)
+        assert list(got[t].tail_v) == earlier[-3:]
+        prev.append((t, v))

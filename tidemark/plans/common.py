@@ -6,6 +6,8 @@ and matches reshaped into one row per club and match.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,9 +93,18 @@ def with_position(players: DataFrame, positions: DataFrame) -> DataFrame:
             .withColumn("position", F.coalesce(F.col("position"), F.lit("Unknown"))))
 
 
-def current_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per event_id: the latest arrival; ``etype`` holds the trimmed, lower-cased type."""
-    ev = latest_per_key(load(spark, data_dir, "match_events"), ["event_id"], "ingested_at")
+def current_events(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per event_id: the latest arrival; ``etype`` holds the trimmed, lower-cased type.
+
+    ``columns`` limits the reduction to what the caller reads: rows equal in (event_id,
+    ingested_at) are copies, so the pruned reduction keeps the same rows while the scan reads
+    and the shuffle carries only those columns.
+    """
+    ev = load(spark, data_dir, "match_events")
+    if columns:
+        keep = ["event_id", "ingested_at"] + [c for c in columns if c not in ("event_id", "ingested_at")]
+        ev = ev.select(*keep)
+    ev = latest_per_key(ev, ["event_id"], "ingested_at")
     return ev.withColumn("etype", trimmed_type("event_type"))
 
 

@@ -65,7 +65,7 @@ def ingest_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- possessions
 
 def possession_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = current_events(spark, data_dir)
+    ev = current_events(spark, data_dir, ["match_id", "possession", "team_id", "event_type", "outcome", "x"])
     shot = F.col("etype") == "shot"
     units = ev.groupBy("match_id", "possession", "team_id").agg(
         F.bool_or(F.col("x") >= FINAL_THIRD_X).alias("final_third"), F.bool_or(shot).alias("shot"),
@@ -87,7 +87,8 @@ def possession_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paths(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
     """One row per possession path with its ordered touches, cut after the first goal."""
-    ev = current_events(spark, data_dir)
+    ev = current_events(spark, data_dir, ["match_id", "possession", "team_id", "seq", "player_id", "event_type",
+                                          "outcome"])
     goal = (F.col("etype") == "shot") & (F.col("outcome") == "Goal")
     key = ["match_id", "possession", "team_id"]
     first_goal = ev.where(goal).groupBy(*key).agg(F.min(F.struct("seq", "event_id")).alias("_g"))
@@ -151,7 +152,7 @@ def stint_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passing_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = current_events(spark, data_dir)
+    ev = current_events(spark, data_dir, ["match_id", "team_id", "player_id", "recipient_id", "event_type", "outcome"])
     done = ((F.col("etype") == "pass") & F.col("outcome").isNull() & F.col("player_id").isNotNull()
             & F.col("recipient_id").isNotNull() & (F.col("player_id") != F.col("recipient_id")))
     return ev.where(done).groupBy("match_id", "team_id", F.col("player_id").alias("src"),

@@ -10,9 +10,10 @@ the p x p matrices reach the driver, and predictions are Column expressions.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.sequences import sequence_context
 from tidemark.plans.common import club_rows
 from tidemark.plans.markets import adstock_features, match_context_rows
 from tidemark.session import work_dir
@@ -26,9 +27,12 @@ def mix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played matches with the model's factors and the home goal difference (rows with gaps dropped)."""
     ctx = match_context_rows(spark, data_dir).where(
         (F.col("status") == "played") & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
-    sides = club_rows(ctx).select("match_id", "club_id", "is_home", "kickoff", "points")
-    w = Window.partitionBy("club_id").orderBy("kickoff", "match_id").rowsBetween(-5, -1)
-    form = sides.withColumn("form", F.avg("points").over(w)).select("match_id", "is_home", "form")
+    sides = club_rows(ctx).select("match_id", "club_id", "is_home", "kickoff",
+                                  F.col("points").cast("double").alias("points"))
+    sides = sequence_context(sides, "club_id", ["kickoff", "match_id"], tails=["points"], n=5)
+    tail = F.col("tail_points")
+    form = sides.select("match_id", "is_home", F.when(F.size(tail) > 0, F.aggregate(
+        tail, F.lit(0.0), lambda a, x: a + x) / F.size(tail)).alias("form"))
     ad = adstock_features(spark, data_dir).select("match_id", "club_id", (F.col("adstock") - F.col("xg")).alias("carry"))
     hf = form.where("is_home").select("match_id", F.col("form").alias("hf"))
     af = form.where(~F.col("is_home")).select("match_id", F.col("form").alias("af"))
