@@ -149,7 +149,7 @@ def allocation_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     j = actual.join(best, "s", "left") if best is not None else actual.withColumn("v", F.lit(None).cast("double"))
     dist = F.lit(0.0)
     for i, g in enumerate(groups):
-        have = F.coalesce(F.col("have")[g], F.lit(0.0)) / F.col("budget_m")
+        have = F.try_divide(F.coalesce(F.col("have")[g], F.lit(0.0)), F.col("budget_m"))
         opt = F.col("mix")[i].cast("double") / F.greatest(F.col("s"), F.lit(1))
         dist = dist + F.abs(have - opt)
     j = j.withColumn("distance", dist / 2).withColumn("response_lost", F.col("v") - F.col("actual_response"))

@@ -287,13 +287,13 @@ def causal_impact(spark: SparkSession, data_dir: str, z: float = 1.959964) -> Da
     sxx = F.col("cvar") * F.col("n")
     t = (t.withColumn("predicted", F.col("b_const") + F.col("b_c") * F.col("c"))
          .withColumn("effect", F.col("y") - F.col("predicted"))
-         .withColumn("_v", F.col("sigma2") * (1 + 1 / F.col("n") + (F.col("c") - F.col("cbar")) ** 2 / sxx)))
+         .withColumn("_v", F.col("sigma2") * (1 + 1 / F.col("n") + F.coalesce(F.try_divide((F.col("c") - F.col("cbar")) ** 2, sxx), F.lit(0.0)))))
     post = F.col("matchday") > F.col("m")
     w = Window.partitionBy("change_id").orderBy("matchday").rowsBetween(Window.unboundedPreceding, 0)
     k = F.sum(F.when(post, 1).otherwise(0)).over(w)
     dev = F.sum(F.when(post, F.col("c") - F.col("cbar")).otherwise(0.0)).over(w)
     t = (t.withColumn("cum_effect", F.when(post, F.sum(F.when(post, F.col("effect")).otherwise(0.0)).over(w)))
-         .withColumn("_cv", F.col("sigma2") * (k + k * k / F.col("n") + dev * dev / sxx)))
+         .withColumn("_cv", F.col("sigma2") * (k + k * k / F.col("n") + F.coalesce(F.try_divide(dev * dev, sxx), F.lit(0.0)))))
     half = z * F.sqrt("_v")
     chalf = z * F.sqrt("_cv")
     return t.select("change_id", F.col("matchday").cast("int"), F.when(post, "post").otherwise("pre").alias("phase"),

@@ -108,7 +108,7 @@ def funnel_tests(f: DataFrame, by: list[str], chi_total: str = "reach") -> DataF
     yates = F.col("k") == 2
 
     def cell(obs, col_tot):
-        e = F.col("row_tot") * F.col(col_tot) / F.col("grand")
+        e = F.try_divide(F.col("row_tot") * F.col(col_tot), F.col("grand"))
         diff = F.col(obs).cast("double") - e
         adj = F.when(yates, F.greatest(F.abs(diff) - F.lit(0.5), F.lit(0.0))).otherwise(F.abs(diff))
         return F.when(e > 0, adj * adj / e)

@@ -230,6 +230,6 @@ def activation_adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame
         return spark.createDataFrame([], "term string, coef double, se double, z double, p_value double, "
                                          "odds_ratio double")
     t = coefficient_table(spark, names, beta, cov)
-    z = F.col("coef") / F.col("se")
+    z = F.try_divide(F.col("coef"), F.col("se"))
     return t.select("term", "coef", "se", z.alias("z"), normal_pvalue(z).alias("p_value"),
                     F.exp("coef").alias("odds_ratio"))

@@ -89,7 +89,7 @@ def cox_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("covariate", "coef", "se", F.exp("coef").alias("hazard_ratio"),
                     F.exp(F.col("coef") - Z975 * F.col("se")).alias("lower"),
                     F.exp(F.col("coef") + Z975 * F.col("se")).alias("upper"),
-                    normal_pvalue(F.col("coef") / F.col("se")).alias("p_value"))
+                    normal_pvalue(F.try_divide(F.col("coef"), F.col("se"))).alias("p_value"))
 
 
 def _risk_means(rows: DataFrame, fit: sv.CoxFit) -> DataFrame:

@@ -73,8 +73,10 @@ def propensity_match(spark: SparkSession, data_dir: str) -> DataFrame:
                                 F.avg(F.when(F.col("treated") == 0, F.col(c)))).alias(f"b_{c}") for c in COVARIATES])
     after = pairs.agg(*[(F.avg(c) - F.avg(f"control_{c}")).alias(f"a_{c}") for c in COVARIATES])
     bal = before.crossJoin(after).crossJoin(sd).select(
-        F.create_map(*[x for c in COVARIATES for x in (F.lit(c), F.col(f"b_{c}") / F.col(f"sd_{c}"))]).alias("smd_before"),
-        F.create_map(*[x for c in COVARIATES for x in (F.lit(c), F.col(f"a_{c}") / F.col(f"sd_{c}"))]).alias("smd_after"))
+        F.create_map(*[x for c in COVARIATES for x in (F.lit(c), F.try_divide(F.col(f"b_{c}"), F.col(f"sd_{c}")))])
+        .alias("smd_before"),
+        F.create_map(*[x for c in COVARIATES for x in (F.lit(c), F.try_divide(F.col(f"a_{c}"), F.col(f"sd_{c}")))])
+        .alias("smd_after"))
     return pairs.select("club_id", "competition", "season", "score", "control_club_id", "control_season",
                         "control_score", (F.col("ppg") - F.col("control_ppg")).alias("effect")).crossJoin(bal)
 
