@@ -14,7 +14,7 @@ from tidemark.operators.funnel import funnel_flows as _flows
 from tidemark.operators.funnel import funnel_metrics
 from tidemark.plans.common import CURRENT_MATCHES_SQL, current_matches
 from tidemark.session import run_dir
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load, write_table
 
 PERIODS = 19
 
@@ -72,10 +72,7 @@ def fan_funnel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan funnel per club and season, written as CSV with a header, one folder per season."""
     out = os.path.join(run_dir(spark, "fan_funnel"), "fan_funnel_csv")
-    fan_funnel_rows(spark, data_dir).write.mode("overwrite").partitionBy("season").option(
-        "header", True).csv(out)
-    back = spark.read.schema(FAN_FUNNEL_SCHEMA).option("header", True).csv(out)
-    return back.select(*FAN_FUNNEL_SCHEMA.fieldNames())
+    return write_table(fan_funnel_rows(spark, data_dir), out, FAN_FUNNEL_SCHEMA.fieldNames(), ["season"], fmt="csv")
 
 
 def funnel_flows(spark: SparkSession, data_dir: str) -> DataFrame:

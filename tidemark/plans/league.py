@@ -13,7 +13,7 @@ from tidemark.plans.common import CURRENT_MATCHES_SQL, club_rows, played_matches
 from tidemark.plans.common import current_matches as _current_matches
 from tidemark.session import feed_table_dir
 from tidemark.sources.current import latest_per_key
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load, table_path
 from tidemark.sources.versioned import VersionedTable
 
 CONTEST = ["competition", "season"]
@@ -29,7 +29,13 @@ def current_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = VersionedTable(spark, feed_table_dir(spark, "current_matches", data_dir))
     feed = load(spark, data_dir, "matches")
-    merged = table.upsert(feed, lambda df: latest_per_key(df, ["match_id"], "updated_at"))
+    # a version per landed file set: loading the same files again commits nothing new
+    version = table.fingerprint(table_path(data_dir, "matches"))
+    loaded = [v for v in table.versions() if v.endswith("-" + version)]
+    if loaded:
+        return table.read(loaded[-1]).select(*feed.columns)
+    merged = table.upsert(feed, lambda df: latest_per_key(df, ["match_id"], "updated_at"),
+                          version=f"{len(table.versions()) + 1:08d}-{version}")
     return merged.select(*feed.columns)
 
 

@@ -123,3 +123,21 @@ def stack_periods(frames: dict[str, DataFrame], period: str = "season") -> DataF
     if out is None:
         raise ValueError("no frames to stack")
     return out
+
+
+def write_table(df: DataFrame, path: str, columns: list[str] | None = None, partition_by: list[str] | None = None,
+                fmt: str = "parquet", header: bool = True) -> DataFrame:
+    """Write the listed columns that exist (all when None), optionally one folder per partition
+    value, and return the written table read back with the same schema."""
+    cols = [c for c in (columns or df.columns) if c in df.columns]
+    out = df.select(*cols)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if fmt == "csv":
+        writer.option("header", header).csv(path)
+        back = df.sparkSession.read.schema(out.schema).option("header", header).csv(path)
+    else:
+        writer.format(fmt).save(path)
+        back = df.sparkSession.read.format(fmt).load(path)
+    return back.select(*cols)
