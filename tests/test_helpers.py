@@ -45,3 +45,22 @@ def test_sequence_context_across_partitions(spark):
         assert got[t].prev_t == (prev[-1][0] if prev else None)
         assert list(got[t].tail_v) == earlier[-3:]
         prev.append((t, v))
+
+
+def test_global_ranks_and_running_sums(spark):
+    from tidemark.operators.ranking import average_rank, global_row_number, global_running_sum
+    vals = [(i, float(i % 13)) for i in range(200)]
+    df = spark.createDataFrame(vals, "id int, x double").repartition(7)
+    got = {r.id: r.rank for r in global_row_number(df, [F.col("x").desc(), F.col("id")]).collect()}
+    order = sorted(vals, key=lambda v: (-v[1], v[0]))
+    assert got == {v[0]: i + 1 for i, v in enumerate(order)}
+    mid = {r.id: r.r for r in average_rank(df, [], "x", "r").collect()}
+    xs = sorted(v[1] for v in vals)
+    for i, x in vals:
+        less, eq = sum(1 for y in xs if y < x), sum(1 for y in xs if y == x)
+        assert mid[i] == pytest.approx(less + (eq + 1) / 2)
+    cum = {r.id: r.cum_x for r in global_running_sum(df, [F.col("id")], ["x"]).collect()}
+    run = 0.0
+    for i, x in sorted(vals):
+        run += x
+        assert cum[i] == pytest.approx(run)

@@ -70,8 +70,17 @@ def kendall_tau_b(df: DataFrame, by: Sequence[str], x: str, y: str, levels: Sequ
 
 
 def average_rank(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Mid-rank of ``value`` within each group (ties share the mean of their positions)."""
+    """Mid-rank of ``value`` within each group (ties share the mean of their positions).
+
+    Without groups the ranks come from running counts over the distinct values in one global
+    order (range-partitioned, see :func:`global_running_sum`), not from a single-task window.
+    """
     by = list(by)
+    if not by:
+        counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_eq"))
+        cum = global_running_sum(counts, [F.col(value).asc_nulls_first()], ["_eq"], prefix="_le")
+        ranks = cum.select(F.col(value).alias("_v"), (F.col("_le_eq") - (F.col("_eq") - 1) / 2.0).alias(name))
+        return df.join(ranks, F.col(value).eqNullSafe(F.col("_v")), "left").drop("_v")
     w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))).orderBy(F.col(value))
     upto = w.rangeBetween(Window.unboundedPreceding, 0)
     same = Window.partitionBy(*by, value)
@@ -98,3 +107,23 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     return (s.join(F.broadcast(offsets.select("_pid", "_off", "_m0")), "_pid")
             .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("int"))
             .drop("_pid", "_mid", "_off", "_m0"))
+
+
+def global_running_sum(df: DataFrame, order: Sequence[Column], values: Sequence[str], prefix: str = "cum_") -> DataFrame:
+    """Running sums of ``values`` in one global order (inclusive), without a single-task window.
+
+    Like :func:`global_row_number`: a range-partitioned sort, a checkpoint, running sums within
+    each partition and per-partition totals turned into offsets. ``order`` must be total.
+    """
+    work_dir(df.sparkSession)
+    s = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+         .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    totals = s.groupBy("_pid").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}")
+                                      for v in values])
+    out = s.join(F.broadcast(offsets), "_pid")
+    for v in values:
+        out = out.withColumn(f"{prefix}{v}", F.col(f"_o_{v}") + F.sum(v).over(within))
+    return out.drop("_pid", "_mid", *[f"_o_{v}" for v in values])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import season_start_year, season_text
+from tidemark.operators.ranking import global_running_sum
 from tidemark.operators.regression import logistic_fit
 from tidemark.plans.common import club_rows, played_matches
 from tidemark.session import work_dir
@@ -122,13 +123,14 @@ def qini_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative incremental points per match by descending T-learner uplift, the random line and
     the area between them (repeated). The ranking is one global order over club seasons."""
     r = uplift_rows(spark, data_dir)
-    w = Window.orderBy(F.col("uplift_t").desc(), *UNIT).rowsBetween(Window.unboundedPreceding, 0)
     t = F.col("treated") == 1
-    c = (r.withColumn("n", F.count(F.lit(1)).over(w))
-         .withColumn("nt", F.sum(F.when(t, 1).otherwise(0)).over(w))
-         .withColumn("nc", F.sum(F.when(~t, 1).otherwise(0)).over(w))
-         .withColumn("yt", F.sum(F.when(t, F.col("ppg")).otherwise(0.0)).over(w))
-         .withColumn("yc", F.sum(F.when(~t, F.col("ppg")).otherwise(0.0)).over(w)))
+    r = r.select(*UNIT, "uplift_t", F.lit(1).alias("one"), F.when(t, 1).otherwise(0).alias("is_t"),
+                 F.when(~t, 1).otherwise(0).alias("is_c"), F.when(t, F.col("ppg")).otherwise(0.0).alias("y_t"),
+                 F.when(~t, F.col("ppg")).otherwise(0.0).alias("y_c"))
+    order = [F.col("uplift_t").desc(), *[F.col(u) for u in UNIT]]
+    c = global_running_sum(r, order, ["one", "is_t", "is_c", "y_t", "y_c"], prefix="")
+    c = c.withColumnRenamed("one", "n").withColumnRenamed("is_t", "nt").withColumnRenamed("is_c", "nc") \
+        .withColumnRenamed("y_t", "yt").withColumnRenamed("y_c", "yc")
     c = c.withColumn("qini", F.col("yt") - F.when(F.col("nc") > 0, F.col("yc") * F.col("nt") / F.col("nc"))
                      .otherwise(F.lit(0.0)))
     total = c.agg(F.count(F.lit(1)).alias("_total_n"), F.max(F.struct("n", "qini"))["qini"].alias("_total_q"))
