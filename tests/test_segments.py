@@ -27,3 +27,27 @@ def test_sweep_and_migration_shapes(spark, sf001):
     mig = segments.archetype_migration(spark, sf001)
     assert mig.columns == ["player_id", "early", "middle", "modern"]
     assert mig.where(F.col("early").isNull()).count() == 0
+
+
+def test_learn_to_rank_orders_each_season(spark, sf001):
+    from tidemark.plans import ranking
+    rows = ranking.learn_to_rank(spark, sf001).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.season, []).append(r)
+    for lst in by.values():
+        lst.sort(key=lambda r: r.rank)
+        assert [r.rank for r in lst] == list(range(1, len(lst) + 1))
+        assert all(a.score > b.score or (a.score == b.score and a.player_id < b.player_id)
+                   for a, b in zip(lst, lst[1:]))
+
+
+def test_exemplars_are_nearest_three(spark, sf001):
+    rows = segments.segment_latest_season(spark, sf001).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.cluster, []).append(r)
+    for lst in by.values():
+        lst.sort(key=lambda r: (round(r.distance, 12), r.player_id))
+        assert [r.typical_rank for r in lst[:3]] == list(range(1, min(3, len(lst)) + 1))
+        assert all(r.typical_rank is None for r in lst[3:])

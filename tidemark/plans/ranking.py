@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ranking import ndcg_at
+from tidemark.operators.ranking import global_row_number, ndcg_at
 from tidemark.operators.scaling import standardize
 from tidemark.plans.careers import relevance
 from tidemark.plans.common import player_panel
@@ -62,8 +62,14 @@ def learn_to_rank(spark: SparkSession, data_dir: str) -> DataFrame:
             .coefficients.toArray().tolist()
     score = sum(F.lit(float(b)) * F.col(c) for b, c in zip(coef, zf))
     s = items.withColumn("score", score)
-    rank = F.row_number().over(Window.partitionBy("season").orderBy(F.col("score").desc(), "player_id"))
+    # rank within season from one global order minus the season's offset: no season in one task
+    ranked = global_row_number(s.select("season", "player_id", "score", "relevance"),
+                               [F.col("season"), F.col("score").desc(), F.col("player_id")], "_g")
+    sizes = s.groupBy("season").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("season", F.coalesce(F.sum("_n").over(
+        Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    ranked = ranked.join(F.broadcast(offsets), "season").withColumn("rank", (F.col("_g") - F.col("_off")).cast("int"))
     nd = ndcg_at(s, ["season"], "score", "relevance", "player_id", ks=(10,)).select("season", F.col("ndcg").alias("ndcg10"))
-    return s.withColumn("rank", rank.cast("int")).join(nd, "season", "left").select(
+    return ranked.join(nd, "season", "left").select(
         "season", "player_id", "score", "rank", "relevance",
         F.col("season").isin(train_s).alias("training_season"), "ndcg10")
