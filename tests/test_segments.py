@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.segmentation import centroid_distance, fit_kmeans

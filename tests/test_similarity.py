@@ -75,7 +75,6 @@ def test_similar_players_approx_recall(spark, sf01):
 
 
 def test_position_silhouette_matches_numpy(spark, sf001):
-    from pyspark.sql import functions as F
     from tidemark.operators.pairs import silhouette_scores
     rng = np.random.default_rng(5)
     rows = [("s1", i, ["A", "B", "C"][i % 3], [float(v) for v in rng.normal(size=3) + (i % 3)]) for i in range(40)]

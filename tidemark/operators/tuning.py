@@ -4,8 +4,6 @@ fit; the search is Spark ML's CrossValidator with an explicit fold column."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder

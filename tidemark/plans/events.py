@@ -13,7 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import safe_div
 from tidemark.operators import attribution, graphs
 from tidemark.operators.funnel import funnel_stages
 from tidemark.operators.ranking import global_row_number
@@ -100,11 +99,8 @@ def paths(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataF
     n = F.size("_t")
     start = F.greatest(n - lookback + 1, F.lit(1))
     touches = F.transform(F.slice("_t", start, lookback), lambda s: s["player_id"])
-    out = agg.select(*key, "converted", touches.alias("touches_list"), n.cast("int").alias("n_touches")).withColumn(
+    return agg.select(*key, "converted", touches.alias("touches_list"), n.cast("int").alias("n_touches")).withColumn(
         "actors", F.size(F.array_distinct("touches_list")).cast("int"))
-    # one row per possession, read by several attribution models: cut the event lineage once
-    work_dir(spark)
-    return out.checkpoint()
 
 
 def possession_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +127,9 @@ def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit per player under last-touch, linear and Shapley attribution; who last touch undervalues."""
-    p = paths(spark, data_dir)
+    # one row per possession, read by all three models: cut the event lineage once
+    work_dir(spark)
+    p = paths(spark, data_dir).checkpoint()
     lt = attribution.last_touch(p, ["team_id"]).withColumnRenamed("credit", "last_touch")
     li = attribution.linear(p, ["team_id"]).select("team_id", "player_id", F.col("by_touch").alias("linear"))
     sh = attribution.shapley(p, ["team_id"]).withColumnRenamed("credit", "shapley")

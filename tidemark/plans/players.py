@@ -7,12 +7,10 @@ many rows never sorts in one task, and per-group statistics are joined back on t
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.columns import round_half_even
 from tidemark.functions.stats import f_pvalue

@@ -8,10 +8,8 @@ or not played at all; careers still running in the last panel season are censore
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.columns import season_index
 from tidemark.functions.stats import chi2_pvalue, normal_pvalue
