@@ -80,3 +80,14 @@ def test_golden_statistics(spark):
     assert r.intercept == pytest.approx(1.179848, abs=1e-6)
     assert (r.mean_conversion_pct, r.mean_committed_pct, r.mean_volume_share_pct) == pytest.approx(
         (0.863695, 69.525, 69.525), abs=1e-6)
+
+
+def test_golden_big_clubs(spark):
+    """The published comparison of the six largest-reach units with the rest."""
+    rows = [line.split(",") for line in GOLDEN.splitlines()]
+    df = spark.createDataFrame([("g", int(r[0]), int(r[1]), int(r[2]), int(r[3])) for r in rows],
+                               "season string, unit long, reach bigint, volume bigint, committed bigint")
+    r = funnel.big_club_comparison(funnel_metrics(df), ["season"], "unit").collect()[0]
+    assert r.big_mean == pytest.approx(0.12775) and r.rest_mean == pytest.approx(1.1791, abs=1e-4)
+    assert r.ratio == pytest.approx(9.229746, abs=1e-5)
+    assert (r.best_unit, r.best_pct, r.worst_unit, r.worst_pct) == (16, 2.8571, 10, 0.0698)

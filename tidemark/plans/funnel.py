@@ -143,20 +143,25 @@ def funnel_tests(f: DataFrame, by: list[str], chi_total: str = "reach") -> DataF
 
 def funnel_big_clubs(spark: SparkSession, data_dir: str, big_n: int = 6) -> DataFrame:
     """Conversion of each season's largest-reach clubs against the rest, plus best and worst clubs."""
-    f = (fan_funnel_rows(spark, data_dir)
-         .where(F.col("reach").isNotNull() & F.col("conversion_pct").isNotNull()))
-    w = Window.partitionBy("season").orderBy(F.col("reach").desc(), F.col("club_id"))
+    return big_club_comparison(fan_funnel_rows(spark, data_dir), ["season"], "club_id", big_n)
+
+
+def big_club_comparison(f: DataFrame, by: list[str], key: str, big_n: int = 6) -> DataFrame:
+    """Unweighted mean conversion of the ``big_n`` largest-reach units (ties: lower key) against
+    the rest, their ratio, and the best and worst converting units (ties: lower key)."""
+    f = f.where(F.col("reach").isNotNull() & F.col("conversion_pct").isNotNull())
+    w = Window.partitionBy(*by).orderBy(F.col("reach").desc(), F.col(key))
     f = f.withColumn("big", F.row_number().over(w) <= big_n)
-    agg = f.groupBy("season").agg(
+    agg = f.groupBy(*by).agg(
         F.avg(F.when(F.col("big"), F.col("conversion_pct"))).alias("big_mean"),
         F.avg(F.when(~F.col("big"), F.col("conversion_pct"))).alias("rest_mean"),
-        F.max(F.struct(F.col("conversion_pct"), (-F.col("club_id")).alias("neg_id"))).alias("best"),
-        F.min(F.struct(F.col("conversion_pct"), F.col("club_id"))).alias("worst"))
+        F.max(F.struct(F.col("conversion_pct"), (-F.col(key)).alias("neg_id"))).alias("best"),
+        F.min(F.struct(F.col("conversion_pct"), F.col(key).alias("id"))).alias("worst"))
     return agg.select(
-        "season", "big_mean", "rest_mean",
+        *by, "big_mean", "rest_mean",
         F.when(F.col("big_mean") != 0, F.col("rest_mean") / F.col("big_mean")).alias("ratio"),
-        (-F.col("best.neg_id")).alias("best_club_id"), F.col("best.conversion_pct").alias("best_pct"),
-        F.col("worst.club_id").alias("worst_club_id"), F.col("worst.conversion_pct").alias("worst_pct"))
+        (-F.col("best.neg_id")).alias(f"best_{key}"), F.col("best.conversion_pct").alias("best_pct"),
+        F.col("worst.id").alias(f"worst_{key}"), F.col("worst.conversion_pct").alias("worst_pct"))
 
 
 def funnel_leaderboard(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
