@@ -63,7 +63,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     text = F.coalesce(F.col(text_col), F.lit(""))
     added = ("size", "text_crc32", "law", "shard", "slot", "grown_shard")
     kept = [c for c in docs.columns if c not in added]
-    keyed = docs.withColumns({"_size": F.octet_length(text).cast("long") + 1, "_key": _sort_key(id_col, text)})
+    keyed = docs.withColumns({"_size": F.octet_length(text).cast("long") + 1, "_key": _sort_key(id_col, text),
+                              "_crc": F.crc32(text.cast("binary"))})
     total, rows = keyed.agg(F.sum("_size"), F.count("*")).first()
     splitters = sampled_splitters(keyed, total, shards * RANGES_PER_SHARD) if rows else []
     # a range is sorted in cells, so that no task sorts more than about a million rows at any scale
@@ -87,7 +88,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     return (placed.join(F.broadcast(cells_at) if cells == 1 else cells_at, ["_range", "_cell"])
             .withColumn("_slot", F.col("_offset") + F.row_number().over(within) - 1)
             .select(*[F.col(f"`{c}`") for c in kept], F.col("_size").alias("size"),
-                    F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+                    F.col("_crc").alias("text_crc32"), F.lit("bytes").alias("law"),
                     F.col("_shard").alias("shard"), F.col("_slot").cast("long").alias("slot"),
                     F.lit(None).cast("int").alias("grown_shard")))
 
