@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         members = members.join(open_buckets, "bucket").checkpoint()
         if members.isEmpty():
             break
-        centres *= 32
+        centres *= 2
 
     named = classes.join(components.withColumnRenamed("node", "id"), "id", "left")
     named = named.select(*sets, F.coalesce("component", "id").alias("component_id"))

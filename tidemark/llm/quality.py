@@ -95,7 +95,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label_col: str = "qual
         examples = [(*features(t.as_py()), y.as_py()) for b in batches for t, y in zip(b.column("text"), b.column("label"))]
         yield pa.record_batch([pa.array([train(examples).tobytes()])], names=["weights"])
 
-    return np.frombuffer(rows.mapInArrow(fit, "weights binary").first()["weights"], np.float32)
+    trained = rows.mapInArrow(fit, "weights binary").first()
+    return np.frombuffer(trained["weights"], np.float32) if trained else np.zeros((1 << BUCKET_BITS) + 1, np.float32)
 
 
 def quality_score(text: Column, weights: np.ndarray, spark) -> Column:

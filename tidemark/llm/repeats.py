@@ -8,7 +8,7 @@ form one class, so a passage that a million documents share costs one comparison
 anchors with several contents; :func:`run_contents` fetches one content per class for those and
 deals them into shards of bounded size, in which the exact comparison takes place.
 
-An anchor with more distinct contents than a shard holds is split over parts. Its windows are then
+An anchor with more distinct contents than one task should hold is split over parts. Its windows are then
 also matched across the parts by a digest (``wide``).
 """
 
@@ -26,6 +26,7 @@ from tidemark.llm.hashing import byte_values, span_hashes, window_hashes, word_h
 from tidemark.session import work_dir
 
 SHARD_BYTES = 1 << 20
+WIDE_BYTES = 1 << 22
 NO_ID = -(1 << 63)
 PLACE = ["doc", "copy", "first"]
 
@@ -98,9 +99,10 @@ def repeated_runs(texts: DataFrame, unit: Unit) -> DataFrame:
     """
     work_dir(texts.sparkSession)
     runs = texts.mapInArrow(_list_runs(unit), "doc long, copy long, anchor long, body long, first int, last int, inner boolean")
-    anchors = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.bool_or("inner").alias("inner"), F.min("body").alias("low"),
-                                          F.max("body").alias("high")).filter("n > 1 or inner")
-               .select("anchor", F.expr("inner or low < high").alias("compare")))
+    # a run that may repeat inside itself counts as two contents
+    low = F.when(F.col("inner"), F.lit(NO_ID)).otherwise(F.col("body"))
+    anchors = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min(low).alias("low"), F.max("body").alias("high"))
+               .filter("n > 1 or low < high").select("anchor", F.expr("low < high").alias("compare")))
     shared = runs.drop("inner").join(anchors, "anchor").checkpoint()
     classes = shared.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct(*PLACE)).alias("origin"))
     return shared.join(classes, ["anchor", "body"]).checkpoint()
@@ -128,7 +130,7 @@ def run_contents(texts: DataFrame, runs: DataFrame, unit: Unit) -> DataFrame:
     units = F.col("last") - F.col("first") + unit.length
     size = units * (1 if unit.name == "bytes" else 6)
     total = sample.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
-    parts = (sample.groupBy("anchor").agg((F.floor(F.sum(size) / SHARD_BYTES) + 1).alias("parts")).filter("parts > 1"))
+    parts = (sample.groupBy("anchor").agg((F.floor(F.sum(size) / WIDE_BYTES) + 1).alias("parts")).filter("parts > 1"))
     placed = (sample.join(parts, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
               .withColumn("part", F.when(F.col("parts") > 1, F.xxhash64("anchor", F.pmod("body", "parts"))).otherwise(0)))
     wanted = placed.groupBy("doc", "copy").agg(F.collect_list(F.struct(

@@ -27,10 +27,14 @@ from tidemark.llm.repeats import (MARKS, MARKS_SQL, NO_ID, Unit, byte_unit, cove
 
 
 def suffix_array(codes: np.ndarray) -> np.ndarray:
-    """Suffixes of ``codes`` in order. The last code must be unique, or smaller than all others."""
-    order = np.argsort(codes, kind="stable")
+    """Suffixes of ``codes``, numbers from 0 to 256, in order. A suffix sorts before its continuations."""
+    # the first sort covers seven codes at once, of nine bits each
+    keys, padded = np.zeros(len(codes), np.int64), np.concatenate([codes, np.full(7, -1)]) + 1
+    for i in range(7):
+        keys = keys << 9 | padded[i:i + len(codes)]
+    order = np.argsort(keys)
     rank = np.empty(len(codes), np.int64)
-    places, suffixes, keys, length = np.arange(len(codes)), order.copy(), codes[order], 1
+    places, suffixes, keys, length = np.arange(len(codes)), order.copy(), keys[order], 7
     while True:
         new = np.concatenate([[True], keys[1:] != keys[:-1]])
         order[places] = suffixes
@@ -42,7 +46,7 @@ def suffix_array(codes: np.ndarray) -> np.ndarray:
         # groups keep their places, so sorting by (own rank, rank of the middle) sorts within groups
         middle = suffixes + length
         keys = rank[suffixes] * (len(codes) + 1) + np.where(middle < len(codes), rank[np.minimum(middle, len(codes) - 1)] + 1, 0)
-        by_key = np.argsort(keys, kind="stable")
+        by_key = np.argsort(keys)
         suffixes, keys, length = suffixes[by_key], keys[by_key], 2 * length
 
 
@@ -56,7 +60,7 @@ def common_prefixes(codes: np.ndarray, order: np.ndarray, starts: np.ndarray, en
     place[order] = np.arange(len(order))
     before = order[place - 1]
     before[order[0]] = len(codes)
-    padded = np.concatenate([codes, np.full(most + 1, -1)])
+    padded = np.concatenate([codes, np.full(most + 1, -1)]).astype(np.int16)
     shared, now, at = np.zeros(len(codes), np.int64), np.zeros(len(starts), np.int64), starts.copy()
     going = np.arange(len(starts))
     while len(going := going[at[going] < ends[going]]):
@@ -76,13 +80,14 @@ def repeated_windows(contents: list[bytes], length: int) -> list[np.ndarray]:
     sizes = np.array([len(c) for c in contents])
     ends = np.cumsum(sizes + 1) - 1
     starts = ends - sizes
-    codes = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8).astype(np.int64) + len(contents)
-    codes[ends] = np.arange(len(contents))      # a different end mark for each, so no match crosses it
+    codes = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8).astype(np.int64) + 1
+    codes[ends] = 0
     order = suffix_array(codes)
     long = common_prefixes(codes, order, starts, ends, length) >= length
     repeated = np.zeros(len(codes), bool)
     repeated[order] = long | np.append(long[1:], False)
-    return [np.flatnonzero(repeated[a:b]) for a, b in zip(starts, ends)]
+    # a window has to end inside its content
+    return [np.flatnonzero(repeated[a:max(a, b - length + 1)]) for a, b in zip(starts, ends)]
 
 
 def _compare(unit: Unit):
