@@ -28,6 +28,13 @@ def test_sweep_and_migration_shapes(spark, sf001):
     assert mig.where(F.col("early").isNull()).count() == 0
 
 
+def test_every_era_is_segmented_whatever_its_size(spark, sf001):
+    from tidemark.plans.players import era_pooled_panel
+    want = {(r.era, r.player_id) for r in era_pooled_panel(spark, sf001).collect()}
+    assert {(r.era, r.player_id) for r in segments.segment_by_era(spark, sf001).collect()} == want
+    assert len({era for era, _ in want}) == 3
+
+
 def test_learn_to_rank_orders_each_season(spark, sf001):
     from tidemark.plans import ranking
     rows = ranking.learn_to_rank(spark, sf001).collect()

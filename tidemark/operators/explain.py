@@ -35,21 +35,18 @@ def shapley_contributions(model, df: DataFrame, key: str, features: Sequence[str
     mixed = masks.select(key, "_mask", *[F.when(_bit(F.col("_mask"), j), F.col(f)).otherwise(F.lit(baseline[f]))
                                          .alias(f) for j, f in enumerate(features)])
     scored = model.transform(assemble(mixed)).select(key, "_mask", col_(score).alias("_v"))
-    rows = []
-    for j, f in enumerate(features):
-        bit = 2 ** j
-        without = scored.where(~_bit(F.col("_mask"), j))
-        with_j = scored.select(key, (F.col("_mask") - bit).alias("_mask"), F.col("_v").alias("_vj")).where(
-            _bit(F.col("_mask") + bit, j))
-        size = sum(F.when(_bit(F.col("_mask"), i), 1).otherwise(0) for i in range(p))
-        weight = F.factorial(size) * F.factorial(F.lit(p) - size - 1) / F.lit(math.factorial(p))
-        part = without.join(with_j, [key, "_mask"]).groupBy(key).agg(
-            F.sum(weight * (F.col("_vj") - F.col("_v"))).alias("contribution")).withColumn("feature", F.lit(f))
-        rows.append(part)
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(key, "feature", "contribution")
+    # a coalition with the feature counts for it, one without counts against it, so every
+    # contribution is a fixed weighted sum of the row's scores
+    size = sum(F.when(_bit(F.col("_mask"), j), 1).otherwise(0) for j in range(p))
+
+    def weight(others: Column) -> Column:
+        return F.factorial(others) * F.factorial(F.lit(p - 1) - others) / F.lit(math.factorial(p))
+
+    signed = [F.when(_bit(F.col("_mask"), j), weight(F.greatest(size - 1, F.lit(0)))).otherwise(-weight(F.least(size, F.lit(p - 1))))
+              for j in range(p)]
+    sums = scored.groupBy(key).agg(*[F.sum(w * F.col("_v")).alias(f"_c{j}") for j, w in enumerate(signed)])
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_c{j}").alias("contribution")) for j, f in enumerate(features)])
+    return sums.select(key, F.inline(pairs))
 
 
 def positive_probability(col: str = "probability") -> Column:

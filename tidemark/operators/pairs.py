@@ -92,7 +92,7 @@ def silhouette_scores(df: DataFrame, by: Sequence[str], key: str, label: str, ve
     a = F.try_divide(F.col("_own_sum"), F.col("_own_n") - 1)
     s = (F.when(F.col("_own_n") <= 1, F.lit(0.0))
          .when(F.col("b").isNull(), F.lit(None).cast("double"))
-         .otherwise((F.col("b") - a) / F.greatest(a, F.col("b"))))
+         .otherwise(F.coalesce(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b"))), F.lit(0.0))))
     return per.select(*by, key, a.alias("a"), "b", s.alias("silhouette"))
 
 

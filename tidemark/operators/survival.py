@@ -165,7 +165,8 @@ def cox_fit(df: DataFrame, covariates: Sequence[str], duration: str = "duration"
         sums = data.groupBy("t").agg(*aggs).toPandas()
         ll, grad, info = _efron_step(sums, p)
         cov = np.linalg.pinv(info)
-        step = np.linalg.solve(info, grad)
+        # without events the information matrix is singular and there is nothing to move towards
+        step = cov @ grad
         beta = beta + step
         if ll_old is not None and abs(ll - ll_old) < tol * (abs(ll) + tol) and np.max(np.abs(step)) < 1e-7:
             break

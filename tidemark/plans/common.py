@@ -37,10 +37,10 @@ def current_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(load(spark, data_dir, "matches"), ["match_id"], "updated_at")
 
 
-def played_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = current_matches(spark, data_dir)
-    return m.where((F.col("status") == "played") & F.col("home_goals").isNotNull()
-                   & F.col("away_goals").isNotNull())
+def played_matches(spark: SparkSession, data_dir: str, scored: bool = True) -> DataFrame:
+    """Current matches with status played; with ``scored`` only those whose goals are recorded."""
+    m = current_matches(spark, data_dir).where(F.col("status") == "played")
+    return m.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()) if scored else m
 
 
 def club_rows(matches: DataFrame) -> DataFrame:
@@ -113,6 +113,15 @@ def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(load(spark, data_dir, "fan_posts"), ["post_id"], "ingested_at")
 
 
+# Both sides of every played match, also of those without recorded goals.
+PLAYED_SIDES_SQL = """
+played_sides AS (
+  SELECT match_id, competition, season, matchday, kickoff, home_club_id AS club_id, home_xg AS xg_for
+  FROM current_matches WHERE status = 'played'
+  UNION ALL
+  SELECT match_id, competition, season, matchday, kickoff, away_club_id, away_xg
+  FROM current_matches WHERE status = 'played')"""
+
 # DuckDB statements of the same current views, used to check the jobs against SQL.
 CURRENT_MATCHES_SQL = """
 current_matches AS (

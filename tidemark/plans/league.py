@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import result_letter, safe_div, season_start_year, season_text
 from tidemark.operators.standings import cumulative_on_grid, period_grid, run_length
-from tidemark.plans.common import CURRENT_MATCHES_SQL, club_rows, played_matches
+from tidemark.plans.common import CURRENT_MATCHES_SQL, PLAYED_SIDES_SQL, club_rows, played_matches
 from tidemark.plans.common import current_matches as _current_matches
 from tidemark.session import feed_table_dir
 from tidemark.sources.current import latest_per_key
@@ -146,12 +146,12 @@ def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stakes of each played match per club: gap to the leader before it, games left, importance."""
     per_day = _club_matchday(spark, data_dir)
     _, _, sched = _strength_and_schedule(spark, data_dir)
-    grid = period_grid(per_day, CONTEST, "club_id", "matchday")
+    rows = club_rows(played_matches(spark, data_dir, scored=False)).select("match_id", *CONTEST, "matchday", "club_id")
+    grid = period_grid(rows, CONTEST, "club_id", "matchday")
     before = cumulative_on_grid(per_day, grid, CONTEST, "club_id", "matchday", ["points"], hi=-1)
     before = before.withColumn("gap", F.max("points").over(Window.partitionBy(*CONTEST, "matchday"))
                                - F.col("points"))
     left = cumulative_on_grid(sched, grid, CONTEST, "club_id", "matchday", ["n_sched"], lo=0, hi=None)
-    rows = club_rows(played_matches(spark, data_dir)).select("match_id", *CONTEST, "matchday", "club_id")
     t = rows.join(before, [*CONTEST, "club_id", "matchday"], "left").join(
         left, [*CONTEST, "club_id", "matchday"], "left")
     gap = F.coalesce(F.col("gap"), F.lit(0)).cast("int")
@@ -383,12 +383,12 @@ LEFT JOIN strength st ON st.competition = a.competition AND st.season = a.season
 GROUP BY s.competition, s.season, s.matchday, s.club_id, s.points, s.played"""
 
 ENGAGEMENT_FEATURES_SQL = f"""
-WITH {_SCHEDULE_SQL},
+WITH {_SCHEDULE_SQL}, {PLAYED_SIDES_SQL},
 before AS (
   SELECT r.match_id, r.club_id, r.competition, r.season, r.matchday,
          (SELECT coalesce(sum(x.points), 0) FROM club_rows x WHERE x.competition = r.competition
             AND x.season = r.season AND x.club_id = r.club_id AND x.matchday <= r.matchday - 1) AS pts
-  FROM club_rows r),
+  FROM played_sides r),
 lead AS (
   SELECT b.*, (SELECT coalesce(max(t), 0) FROM (
                  SELECT sum(x.points) AS t FROM club_rows x WHERE x.competition = b.competition

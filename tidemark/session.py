@@ -72,5 +72,6 @@ def table_dir(spark: SparkSession, name: str) -> str:
 def feed_table_dir(spark: SparkSession, name: str, source: str) -> str:
     """A stable table folder for one named table fed from one source location."""
     import hashlib
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+    place = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:10]
     return table_dir(spark, f"{name}-{digest}")
