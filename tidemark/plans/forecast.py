@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.regression import Separation, logistic_fit
-from tidemark.plans.common import club_rows, current_matches, played_matches
+from tidemark.plans.common import club_rows, current_matches
 from tidemark.plans.league import historical_base_rate, season_snapshot_features, standings_table
 from tidemark.session import work_dir
 
-CUT = 19
 SEASON_LEN = 38
 RIDGE = 1.0
 TOP_N = 4
 L2 = 1.0
+MEAN_POINTS = 1.35     # a side's average points per match, for clubs without a result yet
 SERIES = ["competition", "season", "club_id"]
 
 FORECAST_SCHEMA = T.StructType([
@@ -34,17 +34,27 @@ FORECAST_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()), T.StructField("aic", T.DoubleType())])
 
 
+def with_cut(rows: DataFrame) -> DataFrame:
+    """Adds ``cut``, the matchday at half of the contest's season: 19 for a league of 20 clubs."""
+    contest = ["competition", "season"]
+    return rows.join(rows.groupBy(*contest).agg(F.floor(F.max("matchday") / 2).cast("int").alias("cut")), contest)
+
+
 def weekly_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return club_rows(played_matches(spark, data_dir)).groupBy(*SERIES, "matchday").agg(
-        F.sum("points").cast("double").alias("y"), F.max(F.col("is_home").cast("int")).alias("home"))
+    """Points per club and matchday; null where the match is yet to be played."""
+    points = F.when(F.col("status") == "played", F.col("points"))
+    return club_rows(current_matches(spark, data_dir)).groupBy(*SERIES, "matchday").agg(F.sum(points).cast("double").alias("y"))
 
 
 def _css_fit(y: np.ndarray, model: str):
-    """Conditional least squares of a small ARIMA: returns (aic, forecaster)."""
+    """Conditional least squares of a small ARIMA: returns (aic, forecaster).
+
+    Every order is judged on the same points, all but the first.
+    """
     n = len(y)
     if model == "ARIMA(0,0,0)":
         mu = y.mean()
-        resid, k = y - mu, 1
+        resid, k = (y - mu)[min(1, n - 1):], 1
         fc = lambda h, last: np.full(h, mu)
     elif model == "ARIMA(1,0,0)":
         if n < 4:
@@ -76,17 +86,19 @@ def _css_fit(y: np.ndarray, model: str):
 ARIMA_ORDERS = ["ARIMA(0,0,0)", "ARIMA(1,0,0)", "ARIMA(0,1,0)"]
 
 
-def points_forecast_arima(spark: SparkSession, data_dir: str, cut: int = CUT) -> DataFrame:
-    """Weekly points after matchday 19 per club series from the ARIMA order with the lowest AIC
-    (conditional least squares over mean, AR(1) and random walk with drift) fitted on the first half."""
-    w = weekly_points(spark, data_dir)
+def points_forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly points in the second half of the season per club series from the ARIMA order with the lowest AIC
+    (conditional least squares over mean, AR(1) and random walk with drift) fitted on the first half.
+    Matches yet to be played are forecast too; their ``actual`` is null."""
+    w = with_cut(weekly_points(spark, data_dir))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("matchday")
-        train, test = pdf[pdf["matchday"] <= cut], pdf[pdf["matchday"] > cut]
-        if len(train) < 2 or test.empty:
+        early = pdf["matchday"] <= pdf["cut"]
+        train, test = pdf[early & pdf["y"].notna()], pdf[~early]
+        if test.empty:
             return pd.DataFrame(columns=FORECAST_SCHEMA.fieldNames())
-        y = train["y"].to_numpy(float)
+        y = train["y"].to_numpy(float) if len(train) else np.array([MEAN_POINTS])
         fits = [(o, _css_fit(y, o)) for o in ARIMA_ORDERS]
         fits = [(o, f) for o, f in fits if f is not None]
         order, (aic, fc) = min(fits, key=lambda x: (x[1][0], ARIMA_ORDERS.index(x[0])))
@@ -104,33 +116,39 @@ ADDITIVE_SCHEMA = T.StructType([
     T.StructField("forecast_points", T.DoubleType())])
 
 
-def points_forecast_additive(spark: SparkSession, data_dir: str, cut: int = CUT, ridge: float = RIDGE,
+def points_forecast_additive(spark: SparkSession, data_dir: str, ridge: float = RIDGE,
                              changepoint: int = 10) -> DataFrame:
-    """Cumulative points after matchday 19 per club series from a ridge fit of match points on a
-    trend with a changepoint, home advantage, opponent strength and yearly Fourier terms."""
-    rows = club_rows(current_matches(spark, data_dir))
+    """Cumulative points in the second half of the season per club series from a ridge fit of match points on a
+    trend with a changepoint, home advantage, opponent strength and yearly Fourier terms.
+
+    Opponents are judged by their results up to the cut. A series with fewer than three results by
+    then is forecast at its mean."""
+    rows = with_cut(club_rows(current_matches(spark, data_dir)))
     played = (F.col("status") == "played") & F.col("points").isNotNull()
-    strength = rows.where(played).groupBy("competition", "season", "club_id").agg(F.avg("points").alias("s"))
+    strength = rows.where(played & (F.col("matchday") <= F.col("cut"))).groupBy("competition", "season", "club_id").agg(F.avg("points").alias("s"))
     opp = strength.select("competition", "season", F.col("club_id").alias("opponent_id"), F.col("s").alias("opp"))
     r = rows.join(opp, ["competition", "season", "opponent_id"], "left").select(
-        *SERIES, "matchday", F.col("is_home").cast("double").alias("home"), F.coalesce("opp", F.lit(1.35)).alias("opp"),
+        *SERIES, "matchday", "cut", F.col("is_home").cast("double").alias("home"), F.coalesce("opp", F.lit(MEAN_POINTS)).alias("opp"),
         F.when(played, F.col("points").cast("double")).alias("y"))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("matchday")
-        t = pdf["matchday"].to_numpy(float)
+        t, cut = pdf["matchday"].to_numpy(float), pdf["cut"].iloc[0]
         x = np.column_stack([np.ones_like(t), t, np.maximum(t - changepoint, 0), pdf["home"].to_numpy(float),
                              pdf["opp"].to_numpy(float), np.sin(2 * np.pi * t / SEASON_LEN),
                              np.cos(2 * np.pi * t / SEASON_LEN)])
         y = pdf["y"].to_numpy(float)
         tr = (t <= cut) & ~np.isnan(y)
         fut = t > cut
-        if tr.sum() < 3 or not fut.any():
+        if not fut.any():
             return pd.DataFrame(columns=ADDITIVE_SCHEMA.fieldNames())
-        pen = ridge * np.eye(x.shape[1])
-        pen[0, 0] = 0.0
-        beta = np.linalg.solve(x[tr].T @ x[tr] + pen, x[tr].T @ y[tr])
-        pred = np.clip(x[fut] @ beta, 0.0, 3.0)
+        if tr.sum() < 3:
+            pred = np.full(fut.sum(), y[tr].mean() if tr.any() else MEAN_POINTS)
+        else:
+            pen = ridge * np.eye(x.shape[1])
+            pen[0, 0] = 0.0
+            beta = np.linalg.solve(x[tr].T @ x[tr] + pen, x[tr].T @ y[tr])
+            pred = np.clip(x[fut] @ beta, 0.0, 3.0)
         start = np.nansum(y[t <= cut])
         actual_cum = start + np.cumsum(np.nan_to_num(y[fut]))
         return pd.DataFrame({"competition": pdf["competition"].iloc[0], "season": pdf["season"].iloc[0],
@@ -140,7 +158,8 @@ def points_forecast_additive(spark: SparkSession, data_dir: str, cut: int = CUT,
     return r.groupBy(*SERIES).applyInPandas(fit, ADDITIVE_SCHEMA)
 
 
-PROPENSITY_FEATURES = ["ppg", "projected", "difficulty", "base_rate", "remaining"]
+# the snapshot's schedule difficulty rates opponents by their whole season, which is not known yet
+PROPENSITY_FEATURES = ["ppg", "projected", "base_rate", "remaining"]
 
 
 def propensity_rows(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
@@ -156,7 +175,6 @@ def propensity_rows(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> D
          .join(final, ["competition", "season", "club_id"], "left"))
     return s.select("competition", "season", "matchday", "club_id", "top",
                     (F.col("points") / F.col("played")).alias("ppg"), "projected",
-                    F.coalesce("difficulty", F.lit(1.35)).alias("difficulty"),
                     F.coalesce("base_rate", F.lit(top_n / 20.0)).alias("base_rate"),
                     F.col("remaining").cast("double").alias("remaining"))
 

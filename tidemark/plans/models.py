@@ -170,10 +170,13 @@ def engagement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per played home match: next-match stakes, the club's streak and form, its size and attendance."""
     stakes = engagement_features(spark, data_dir)
     streak = form_streaks(spark, data_dir).select("match_id", "club_id", "streak", "form5")
-    rows = club_rows(played_matches(spark, data_dir)).where(F.col("is_home") & F.col("attendance").isNotNull())
+    # what draws a crowd is the run of results up to the match before
+    before = Window.partitionBy("competition", "season", "club_id").orderBy("kickoff", "match_id")
+    rows = (club_rows(played_matches(spark, data_dir)).join(streak, ["match_id", "club_id"], "left")
+            .withColumn("streak", F.lag("streak").over(before)).where(F.col("is_home") & F.col("attendance").isNotNull()))
     clubs = load(spark, data_dir, "clubs").select("club_id", "stadium_capacity")
-    j = (rows.select("match_id", "club_id", "season", "attendance").join(stakes, ["match_id", "club_id"])
-         .join(streak, ["match_id", "club_id"], "left").join(clubs, "club_id"))
+    j = (rows.select("match_id", "club_id", "season", "attendance", "streak", "form5")
+         .join(stakes, ["match_id", "club_id"]).join(clubs, "club_id"))
     band = F.when(F.col("stadium_capacity") < 20000, "small").when(F.col("stadium_capacity") < 45000, "medium") \
         .otherwise("large")
     return j.withColumn("band", band).select(

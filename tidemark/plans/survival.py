@@ -129,7 +129,8 @@ def survival_prediction(spark: SparkSession, data_dir: str, horizons: int = 5) -
 
     Breslow's baseline cumulative hazard H0(t) = sum over event times u <= t of d_u / sum_{risk} exp(x b)
     gives S(t | x) = exp(-H0(t) exp(x b)); a career observed for t0 seasons is conditioned on
-    having lasted t0: S(t0 + h) / S(t0). Beyond the longest observed time the curve stays flat.
+    having lasted t0: S(t0 + h) / S(t0). No career is known to end after the last event time, so the
+    prediction is null beyond it.
     """
     rows = cox_rows(spark, data_dir)
     fit = sv.cox_fit(rows, COX_COVARIATES)
@@ -146,9 +147,11 @@ def survival_prediction(spark: SparkSession, data_dir: str, horizons: int = 5) -
                 .groupBy("player_id", "horizon").agg(F.max("H0").alias("_h")))
     now = cum_at(F.col("duration")).withColumnRenamed("_h", "h_now")
     later = cum_at(F.col("duration") + F.col("horizon")).withColumnRenamed("_h", "h_later")
-    out = grid.join(now, ["player_id", "horizon"]).join(later, ["player_id", "horizon"])
+    out = (grid.join(now, ["player_id", "horizon"]).join(later, ["player_id", "horizon"])
+           .crossJoin(rm.filter("d > 0").agg(F.max("duration").alias("last_event"))))
     surv = F.exp(-(F.coalesce("h_later", F.lit(0.0)) - F.coalesce("h_now", F.lit(0.0))) * F.col("risk"))
-    return out.select("player_id", F.col("duration").alias("seasons_so_far"), "horizon", surv.alias("survival"))
+    return out.select("player_id", F.col("duration").alias("seasons_so_far"), "horizon",
+                      F.when(F.col("duration") + F.col("horizon") <= F.col("last_event"), surv).alias("survival"))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the results

@@ -23,6 +23,7 @@ from tidemark.session import work_dir
 from tidemark.sources.tables import load
 
 COVARIATES = ["prev_ppg", "prev_gd", "squad_value_m"]
+INTERACTIONS = [f"treated_{c}" for c in COVARIATES]
 UNIT = ["club_id", "competition", "season"]
 
 
@@ -88,16 +89,21 @@ def _lr(df: DataFrame, features, label: str = "ppg"):
         asm.transform(df))
 
 
+def _with_interactions(df: DataFrame) -> DataFrame:
+    """Treatment times each covariate, so that one linear model can give every unit its own uplift."""
+    return df.withColumns({i: F.col("treated") * F.col(c) for i, c in zip(INTERACTIONS, COVARIATES)})
+
+
 def uplift_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     u = units(spark, data_dir)
     asm, m1 = _lr(u.where(F.col("treated") == 1), COVARIATES)
     _, m0 = _lr(u.where(F.col("treated") == 0), COVARIATES)
-    a2, ms = _lr(u, [*COVARIATES, "treated"])
+    a2, ms = _lr(_with_interactions(u), [*COVARIATES, "treated", *INTERACTIONS])
     x = asm.transform(u)
     p1 = m1.transform(x).select(*UNIT, F.col("prediction").alias("mu1"))
     p0 = m0.transform(x).select(*UNIT, F.col("prediction").alias("mu0"))
-    s1 = ms.transform(a2.transform(u.withColumn("treated", F.lit(1)))).select(*UNIT, F.col("prediction").alias("s1"))
-    s0 = ms.transform(a2.transform(u.withColumn("treated", F.lit(0)))).select(*UNIT, F.col("prediction").alias("s0"))
+    s1 = ms.transform(a2.transform(_with_interactions(u.withColumn("treated", F.lit(1))))).select(*UNIT, F.col("prediction").alias("s1"))
+    s0 = ms.transform(a2.transform(_with_interactions(u.withColumn("treated", F.lit(0))))).select(*UNIT, F.col("prediction").alias("s0"))
     out = u.join(p1, UNIT).join(p0, UNIT).join(s1, UNIT).join(s0, UNIT)
     return out.select(*UNIT, "treated", "ppg", "mu1", "mu0", (F.col("mu1") - F.col("mu0")).alias("uplift_t"),
                       (F.col("s1") - F.col("s0")).alias("uplift_s"))
