@@ -4,8 +4,9 @@ A document is the set of its distinct word shingles. Documents with equal sets f
 groups of copies cost one row from then on. Each class gets a one-permutation sketch (one hash per
 shingle, the smallest per bin), whose empty bins borrow from a full bin chosen by a fixed random
 order per bin: optimal densification. Bands of bins give buckets. In a bucket, all members pair up
-with its smallest member only, so pairs grow with the members and not with their square. Each pair
-is confirmed on the full sets.
+with its most central member only, so pairs grow with the members and not with their square. Central
+is who shares buckets with most others: edited copies of a text are more like the text than like
+each other. Each pair is confirmed on the full sets.
 
 A star can miss a link between two members that are both unlike its centre. So buckets whose
 members are not yet all connected get further rounds with their next members as centres, until
@@ -101,18 +102,18 @@ def _confirm(words: int, percent: int):
 def _next_pairs(members: DataFrame, centres: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of the next ``centres`` members of each bucket with all later ones, and those later members."""
     if centres == 1:
-        # a smallest member per bucket is an aggregate that combines before the shuffle
-        least = members.groupBy("bucket").agg(F.min(F.struct("id", "n", "component")).alias("c"))
-        later = members.join(least, "bucket").filter("id > c.id")
+        # the first member per bucket is an aggregate that combines before the shuffle
+        first = members.groupBy("bucket").agg(F.min(F.struct("place", "id", "n", "component")).alias("c"))
+        later = members.join(first, "bucket").filter("place > c.place")
         pairs = later
     else:
-        ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("id")))
-        first = ranked.filter(F.col("rank") <= centres).select("bucket", F.struct("id", "n", "component").alias("c"))
-        pairs = ranked.join(first, "bucket").filter("id > c.id")
+        ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("place")))
+        first = ranked.filter(F.col("rank") <= centres).select("bucket", F.struct("place", "id", "n", "component").alias("c"))
+        pairs = ranked.join(first, "bucket").filter("place > c.place")
         later = ranked.filter(F.col("rank") > centres)
     alike = F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent
     pairs = pairs.filter(alike & (F.col("component") != F.col("c.component"))).select(F.col("c.id").alias("a"), F.col("id").alias("b"))
-    return pairs.distinct(), later.select("bucket", "id", "n", "component")
+    return pairs.distinct(), later.select("bucket", "place", "id", "n", "component")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -134,7 +135,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = (usable.join(classes, [*sets]).filter("doc_id = id").dropDuplicates(["id"])
                .select(F.explode("buckets").alias("bucket"), "id", F.col("n_shingles").alias("n")))
     shared = members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    members = members.join(shared.select("bucket"), "bucket").withColumn("component", F.col("id")).checkpoint()
+    members = members.join(shared, "bucket").checkpoint()
+    central = members.groupBy("id").agg(F.struct((-F.sum("members")).alias("others"), "id").alias("place"))
+    members = members.drop("members").join(central, "id").withColumn("component", F.col("id")).checkpoint()
 
     links, components, centres = None, None, 1
     while True:
@@ -150,7 +153,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         members = members.join(open_buckets, "bucket").checkpoint()
         if members.isEmpty():
             break
-        centres *= 2
+        centres *= 8
 
     named = classes.join(components.withColumnRenamed("node", "id"), "id", "left")
     named = named.select(*sets, F.coalesce("component", "id").alias("component_id"))
