@@ -8,9 +8,11 @@ with its most central member only, so pairs grow with the members and not with t
 is who shares buckets with most others: edited copies of a text are more like the text than like
 each other. Each pair is confirmed on the full sets.
 
-A star can miss a link between two members that are both unlike its centre. So buckets whose
-members are not yet all connected get further rounds with their next members as centres, until
-no unconnected pair is left untried.
+A star can miss a link between two members that are both unlike its centre. So in buckets whose
+members are not all connected yet, the members of different components are compared by a bitmap
+each: the bits in which two bitmaps differ are no more than the shingles in which the sets do. That
+bound loses no link and takes a few machine instructions, and only pairs that pass it become rows
+and are confirmed. Large buckets are compared in blocks, so no task holds a whole bucket.
 
 Texts that are null or have no words have an empty set and are linked with nothing. Rows without an
 id cannot be named: they are linked with nothing and always kept. Rows that repeat an id with equal
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -32,6 +34,8 @@ from tidemark.session import work_dir
 
 BANDS, ROWS = 24, 4
 BINS = BANDS * ROWS
+BITMAP_BITS = 1024
+BLOCK = 400     # members of a bucket that one task compares with as many others
 # row i: the order in which bin i, when empty, looks for a full bin
 _DONORS = np.argsort(np.random.default_rng(3).random((BINS, BINS)), axis=1)
 _BAND = np.arange(BANDS, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
@@ -61,9 +65,15 @@ def bucket_keys(shingles: np.ndarray) -> np.ndarray:
     return key
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Per bit, whether an odd number of shingles falls on it. One shingle more or less flips one bit."""
+    counts = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketches(words: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-                        ("buckets", pa.list_(pa.int64()))])
+                        ("buckets", pa.list_(pa.int64())), ("bitmap", pa.list_(pa.int64()))])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,8 +82,8 @@ def _sketches(words: int):
                 s = shingle_set(text.as_py(), words)
                 # two sums of differently mixed hashes name the set
                 names = (int(mixed(s + np.uint64(k)).sum().astype(np.int64)) for k in (1, 2))
-                rows.append((len(s), *names, bucket_keys(s).view(np.int64) if len(s) else np.empty(0, np.int64)))
-            columns = [list(c) for c in zip(*rows)] or [[]] * 4
+                rows.append((len(s), *names, bucket_keys(s).view(np.int64) if len(s) else np.empty(0, np.int64), parity_bitmap(s)))
+            columns = [list(c) for c in zip(*rows)] or [[]] * 5
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:]))],
                                   schema=schema)
 
@@ -99,21 +109,28 @@ def _confirm(words: int, percent: int):
     return confirm
 
 
-def _next_pairs(members: DataFrame, centres: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of the next ``centres`` members of each bucket with all later ones, and those later members."""
-    if centres == 1:
-        # the first member per bucket is an aggregate that combines before the shuffle
-        first = members.groupBy("bucket").agg(F.min(F.struct("place", "id", "n", "component")).alias("c"))
-        later = members.join(first, "bucket").filter("place > c.place")
-        pairs = later
-    else:
-        ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("place")))
-        first = ranked.filter(F.col("rank") <= centres).select("bucket", F.struct("place", "id", "n", "component").alias("c"))
-        pairs = ranked.join(first, "bucket").filter("place > c.place")
-        later = ranked.filter(F.col("rank") > centres)
+def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each bucket's most central member with all others."""
+    centres = members.groupBy("bucket").agg(F.min(F.struct("place", "id", "n")).alias("c"))
     alike = F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent
-    pairs = pairs.filter(alike & (F.col("component") != F.col("c.component"))).select(F.col("c.id").alias("a"), F.col("id").alias("b"))
-    return pairs.distinct(), later.select("bucket", "place", "id", "n", "component")
+    return (members.join(centres, "bucket").filter((F.col("id") != F.col("c.id")) & alike)
+            .select(F.col("c.id").alias("a"), F.col("id").alias("b")).distinct())
+
+
+def _rest_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs within buckets, but across components, whose bitmaps leave room for a link."""
+    blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = members.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    row = F.struct("id", "n", "component", "bitmap")
+    left = placed.select("bucket", F.col("block").alias("i"), F.explode(F.expr("sequence(block, blocks - 1)")).alias("j"), row.alias("l"))
+    right = placed.select("bucket", F.explode(F.expr("sequence(0, block)")).alias("i"), F.col("block").alias("j"), row.alias("r"))
+    differ = " + ".join(f"bit_count(l.bitmap[{k}] ^ r.bitmap[{k}])" for k in range(BITMAP_BITS // 64))
+    # sizes add up to the shared shingles twice and those that differ once
+    possible = F.expr(f"""(i < j or l.id < r.id) and l.component != r.component
+        and least(l.n, r.n) * 100 >= greatest(l.n, r.n) * {percent}
+        and (l.n + r.n - ({differ})) * {100 + percent} >= (l.n + r.n) * {2 * percent}""")
+    return (left.join(right, ["bucket", "i", "j"]).filter(possible)
+            .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -125,7 +142,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     work_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    sketches = texts.mapInArrow(_sketches(words), "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>")
+    sketches = texts.mapInArrow(_sketches(words), "doc_id long, n_shingles long, set_a long, set_b long, "
+                                "buckets array<long>, bitmap array<long>")
     sketches = sketches.checkpoint()
     sets = ["n_shingles", "set_a", "set_b"]
     usable = sketches.filter("doc_id is not null and n_shingles > 0")
@@ -137,28 +155,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     members = members.join(shared, "bucket").checkpoint()
     central = members.groupBy("id").agg(F.struct((-F.sum("members")).alias("others"), "id").alias("place"))
-    members = members.drop("members").join(central, "id").withColumn("component", F.col("id")).checkpoint()
-
-    links, components, centres = None, None, 1
-    while True:
-        pairs, members = _next_pairs(members, centres, percent)
-        pairs = pairs.checkpoint()
-        found = _confirmed(texts, pairs, words, percent).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links).checkpoint()
-        members = (members.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left")
-                   .withColumn("component", F.coalesce("component", "id")))
-        open_buckets = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                        .filter("low < high").select("bucket"))
-        members = members.join(open_buckets, "bucket").checkpoint()
-        if members.isEmpty():
-            break
-        centres *= 8
+    members = members.drop("members").join(central, "id").checkpoint()
+
+    links = _confirmed(texts, _star_pairs(members, percent).checkpoint(), words, percent).checkpoint()
+    components = connected_components(links).withColumnRenamed("node", "id").checkpoint()
+    members = members.drop("place").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    unconnected = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .filter("low < high").select("bucket"))
+    members = members.join(unconnected, "bucket").checkpoint()
+    bitmaps = (usable.select(F.col("doc_id").alias("id"), "bitmap").join(members.select("id").distinct(), "id", "left_semi")
+               .dropDuplicates(["id"]))
+    rest = _confirmed(texts, _rest_pairs(members.join(bitmaps, "id"), percent).checkpoint(), words, percent)
+    components = connected_components(links.unionByName(rest).checkpoint()).checkpoint()
 
     named = classes.join(components.withColumnRenamed("node", "id"), "id", "left")
     named = named.select(*sets, F.coalesce("component", "id").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (sketches.drop("buckets").join(named, sets, "left")
+    return (sketches.drop("buckets", "bitmap").join(named, sets, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), own))
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
