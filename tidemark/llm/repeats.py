@@ -136,10 +136,10 @@ def run_contents(texts: DataFrame, runs: DataFrame, unit: Unit) -> DataFrame:
     wanted = placed.groupBy("doc", "copy").agg(F.collect_list(F.struct(
         "first", "last", F.pmod("anchor", F.lit(1 + total // SHARD_BYTES)).alias("shard"), "part",
         (F.col("parts") > 1).alias("wide"))).alias("wanted"))
-    # rows that repeat exactly would fetch a content twice
+    # rows that repeat exactly would fetch a content twice; one shuffle serves this and the comparison
     return (texts.join(wanted, ["doc", "copy"]).mapInArrow(
         _fetch(unit), "doc long, copy long, first int, last int, shard long, part long, wide boolean, content binary")
-        .dropDuplicates(PLACE))
+        .repartition("shard", "part").dropDuplicates(["shard", "part", *PLACE]))
 
 
 def ranges(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
