@@ -215,6 +215,18 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     assert decontamination.drop_contaminated(docs, benchmark.filter("false")).count() == 6
 
 
+def test_quotes_of_a_benchmark_item_are_found_wherever_they_start():
+    rng = random.Random(9)
+    item, other = (" ".join(_words(rng, 90)).encode() for _ in range(2))
+    index = decontamination.build_index([(1, item), (2, other)])
+    for start in range(len(item) - 80):
+        quote = item[start:start + 80]
+        assert decontamination.matching_items(b"some words " + quote + b" more words", index) == [1]
+        # two bytes lost, one changed, one added: made up for the test
+        changed = quote[:20] + quote[22:45] + b"#" + quote[46:70] + b"+" + quote[70:]
+        assert decontamination.matching_items(other[:60] + changed, index) == [1]
+
+
 def test_quality_model_learns_from_few_labels(spark):
     rng = random.Random(6)
     good = [" ".join(_words(rng, 40)) for _ in range(150)]

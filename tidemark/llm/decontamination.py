@@ -1,13 +1,15 @@
 """Find benchmark passages in documents by counting shared q-grams and aligning what is left.
 
-Texts are compared in lower case with runs of white space as one space, byte by byte. A benchmark
-item is looked for in overlapping pieces of 120 bytes, so a document that holds a long part of an
-item is found as well as one that holds all of it. A piece may differ by an edit in 16 bytes.
+Texts are compared in lower case with runs of white space as one space, byte by byte. A document holds an item if it holds a passage of at least 80 bytes of it,
+wherever that starts and ends in the item, with at most one edit in 16 bytes. Of an item shorter
+than that it must hold the whole.
 
-By the q-gram lemma, a region within e edits of a piece of n bytes shares at least n - q + 1 - q * e
-q-grams with it, and these lie close to one diagonal. Shared q-grams are counted per piece and band
-of diagonals; bands overlap by half, so no region falls between two. Only bands that reach the
-bound are verified by an alignment within the band.
+A passage of 160 bytes or more can be cut into parts of 80 to 159 bytes, one of which has no more
+edits for its length than the whole, so only such lengths matter. By the q-gram lemma, a region
+within e edits of n bytes shares at least n - q + 1 - q * e q-grams with them, close to one diagonal,
+and an exact run of at least (n - e) / (e + 1) bytes. Shared q-grams are counted per item and band
+of diagonals; bands overlap by half, so no region falls between two. In bands that reach the bound,
+every run that is long enough is extended to both sides, as far as each number of edits allows.
 
 Items shorter than 24 bytes are ordinary phrases rather than evidence and match nothing, as do null
 and empty texts. An empty benchmark or document table gives an empty result. Repeated rows are
@@ -26,23 +28,27 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import byte_values, window_hashes
 
-Q = 12
-PIECE, STEP, SHORTEST = 120, 60, 24
+Q = 10
+PASSAGE, SHORTEST = 80, 24
 BYTES_PER_EDIT = 16
+LONGEST = 2 * PASSAGE - 1
+EDITS = LONGEST // BYTES_PER_EDIT
 BLOCK_BYTES = 4_000_000
 FILTER_BITS = 22
+HITS_AT_ONCE = 4_000_000
 
 
 class Index(NamedTuple):
-    """Pieces of benchmark items and where each of their q-grams occurs."""
+    """Benchmark items and where each of their q-grams occurs."""
 
-    pieces: list[bytes]
-    items: np.ndarray       # item of each piece
-    needed: np.ndarray      # least number of shared q-grams of each piece
+    ids: list[int]
+    bodies: list[np.ndarray]
+    needed: np.ndarray      # least number of q-grams that a passage of each item shares
+    run: np.ndarray         # least length of its longest exact run
     seen: np.ndarray        # quick filter: is there a q-gram with these leading hash bits?
     grams: np.ndarray       # sorted distinct q-gram hashes
     first: np.ndarray       # postings of gram i are first[i]:first[i + 1]
-    piece_of: np.ndarray
+    item_of: np.ndarray
     offset_of: np.ndarray
 
 
@@ -50,20 +56,16 @@ def comparable(text: bytes | None) -> bytes:
     return b" ".join((text or b"").lower().split())
 
 
-def edit_budget(length: int) -> int:
-    return length // BYTES_PER_EDIT
+def _bounds(length: int) -> tuple[int, int]:
+    """Least number of shared q-grams and least longest run of a passage of an item of this length."""
+    sizes = range(PASSAGE, LONGEST + 1) if length >= PASSAGE else [length]
+    edits = [(n, n // BYTES_PER_EDIT) for n in sizes]
+    return min(n - Q + 1 - Q * e for n, e in edits), min(-(-(n - e) // (e + 1)) for n, e in edits)
 
 
 def build_index(items: list[tuple[int, bytes]]) -> Index:
-    pieces, owners = [], []
-    for item, text in items:
-        body = comparable(text)
-        if len(body) >= SHORTEST:
-            starts = range(0, max(1, len(body) - PIECE + STEP), STEP)
-            cut = {body[max(0, min(s, len(body) - PIECE)):][:PIECE] for s in starts}
-            pieces += sorted(cut)
-            owners += [item] * len(cut)
-    hashes = [window_hashes(byte_values(p), Q) for p in pieces]
+    kept = [(item, body) for item, text in items if len(body := comparable(text)) >= SHORTEST]
+    hashes = [window_hashes(byte_values(body), Q) for _, body in kept]
     every = np.concatenate([np.empty(0, np.uint64), *hashes])
     order = np.argsort(every, kind="stable")
     grams, first = np.unique(every[order], return_index=True)
@@ -71,24 +73,43 @@ def build_index(items: list[tuple[int, bytes]]) -> Index:
     seen[grams >> np.uint64(64 - FILTER_BITS)] = True
     sizes = np.array([len(h) for h in hashes], np.int64)
     offsets = np.concatenate([np.empty(0, np.int64), *(np.arange(n) for n in sizes)])
-    needed = np.array([max(1, len(p) - Q + 1 - Q * edit_budget(len(p))) for p in pieces], np.int64)
-    return Index(pieces, np.array(owners, np.int64), needed, seen, grams, np.append(first, len(every)),
-                 np.repeat(np.arange(len(pieces)), sizes)[order], offsets[order])
-
-
-def edits_within(piece: bytes, region: bytes) -> int:
-    """Fewest edits between the piece and any part of the region."""
-    columns = np.arange(len(region) + 1)
-    text = np.frombuffer(region, np.uint8)
-    row = np.zeros(len(region) + 1, np.int64)
-    for i, byte in enumerate(piece, 1):
-        step = np.minimum(np.append(i, row[:-1] + (text != byte)), row + 1)
-        row = np.minimum.accumulate(step - columns) + columns
-    return int(row.min())
+    bounds = np.array([_bounds(len(body)) for _, body in kept], np.int64).reshape(-1, 2)
+    return Index([item for item, _ in kept], [np.frombuffer(body, np.uint8) for _, body in kept], bounds[:, 0], bounds[:, 1],
+                 seen, grams, np.append(first, len(every)), np.repeat(np.arange(len(kept)), sizes)[order], offsets[order])
+
+
+def _reach(item: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How many leading bytes of the item match leading bytes of the text with 0, 1, ... EDITS edits."""
+    item, room = item[:LONGEST], min(len(item), LONGEST)
+    wide = np.full(LONGEST + 2 * EDITS + 1, -1, np.int64)
+    part = text[:LONGEST + EDITS + 1]
+    wide[EDITS:EDITS + len(part)] = part
+    shifts, at = np.arange(2 * EDITS + 1), np.arange(room)
+    # stop[d, i]: the first place from i on where item and text differ on diagonal d - EDITS
+    stop = np.full((len(shifts), room + 1), room)
+    stop[:, :room] = np.where(wide[shifts[:, None] + at] == item, room, at)
+    stop = np.minimum.accumulate(stop[:, ::-1], axis=1)[:, ::-1]
+    # far[d + 1]: bytes of the item used so far on diagonal d - EDITS; out of reach if negative
+    far = np.full(len(shifts) + 2, -LONGEST)
+    far[EDITS + 1] = stop[EDITS, 0]
+    reach = [far.max()]
+    for _ in range(EDITS):
+        step = np.minimum(np.maximum(np.maximum(far[1:-1] + 1, far[:-2]), far[2:] + 1), room)
+        far[1:-1] = np.where(step >= 0, stop[shifts, np.maximum(step, 0)], step)
+        reach.append(far.max())
+    return np.array(reach)
+
+
+def _holds_passage(item: np.ndarray, text: np.ndarray, offset: int, at: int) -> bool:
+    """Does a passage of the item that goes through ``offset`` stand in the text, through ``at``?"""
+    before = _reach(item[:offset][::-1], text[:at][::-1])
+    length = before[:, None] + _reach(item[offset:], text[at:])
+    edits = np.add.outer(np.arange(EDITS + 1), np.arange(EDITS + 1))
+    return bool(((length >= min(PASSAGE, len(item))) & (length >= BYTES_PER_EDIT * edits)).any())
 
 
 def matching_items(text: bytes | None, index: Index) -> list[int]:
-    """Ids of the benchmark items of which the text holds a piece, sorted."""
+    """Ids of the benchmark items of which the text holds a passage, sorted."""
     body = comparable(text)
     hashes = window_hashes(byte_values(body), Q)
     at = np.flatnonzero(index.seen[hashes >> np.uint64(64 - FILTER_BITS)])
@@ -97,29 +118,46 @@ def matching_items(text: bytes | None, index: Index) -> list[int]:
     gram = np.minimum(np.searchsorted(index.grams, hashes[at]), len(index.grams) - 1)
     shared = index.grams[gram] == hashes[at]
     at, gram = at[shared], gram[shared]
+    found: set[int] = set()
+    _search(np.frombuffer(body, np.uint8), at, gram, index, found)
+    return sorted({index.ids[i] for i in found})
+
+
+def _search(text: np.ndarray, at: np.ndarray, gram: np.ndarray, index: Index, found: set[int]) -> None:
+    """Add the items of which a passage shares the q-grams ``gram`` at the places ``at`` of the text."""
     counts = index.first[gram + 1] - index.first[gram]
+    if counts.sum() > HITS_AT_ONCE and at[-1] - at[0] > 4 * LONGEST:
+        # two halves that overlap by more than a passage
+        middle = (at[0] + at[-1]) // 2
+        for half in (at < middle + LONGEST + EDITS, at >= middle):
+            if half.any():
+                _search(text, at[half], gram[half], index, found)
+        return
     posting = np.repeat(index.first[gram] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    piece, diagonal = index.piece_of[posting], np.repeat(at, counts) - index.offset_of[posting]
-    enough = np.bincount(piece, minlength=len(index.pieces)) >= index.needed
-    found: set[int] = set()
-    for p in np.flatnonzero(enough):
-        item, wanted = int(index.items[p]), index.pieces[p]
-        if item not in found and (wanted in body or _near(body, wanted, diagonal[piece == p], index.needed[p])):
-            found.add(item)
-    return sorted(found)
-
-
-def _near(body: bytes, wanted: bytes, diagonals: np.ndarray, needed: int) -> bool:
-    """Is the piece within its edit budget somewhere in a band that has enough shared q-grams?"""
-    budget = edit_budget(len(wanted))
-    width = 2 * budget + 1
-    # band b covers diagonals b * width to (b + 2) * width
-    bands, counts = np.unique(np.concatenate([diagonals // width, diagonals // width - 1]), return_counts=True)
-    for band in bands[counts >= needed]:
-        start = max(0, band * width - budget)
-        if edits_within(wanted, body[start:(band + 2) * width + len(wanted) + budget]) <= budget:
-            return True
-    return False
+    item, place = index.item_of[posting], np.repeat(at, counts)
+    enough = np.bincount(item, minlength=len(index.ids)) >= index.needed
+    for i in np.flatnonzero(enough):
+        if i not in found:
+            mine = item == i
+            starts = _long_runs(place[mine], index.offset_of[posting[mine]], index.needed[i], index.run[i])
+            if any(_holds_passage(index.bodies[i], text, offset, start) for start, offset in starts):
+                found.add(i)
+
+
+def _long_runs(place: np.ndarray, offset: np.ndarray, needed: int, shortest: int) -> list[tuple[int, int]]:
+    """Text place and item offset of the exact runs, longest first, in bands with enough shared q-grams."""
+    diagonal = place - offset
+    band = diagonal // (EDITS + 1)
+    # two neighbouring bands together hold all diagonals of a passage
+    bands, counts = np.unique(np.concatenate([band, band - 1]), return_counts=True)
+    full = bands[counts >= needed]
+    kept = np.isin(band, full) | np.isin(band - 1, full)
+    order = np.lexsort((place[kept], diagonal[kept]))
+    place, diagonal = place[kept][order], diagonal[kept][order]
+    first = np.flatnonzero(np.append(True, (np.diff(diagonal) != 0) | (np.diff(place) != 1))[:len(place)])
+    length = np.diff(np.append(first, len(place))) + Q - 1
+    runs = np.argsort(-length, kind="stable")[:np.count_nonzero(length >= shortest)]
+    return [(int(place[j]), int(place[j] - diagonal[j])) for j in first[runs]]
 
 
 def _looking_for(shared):
