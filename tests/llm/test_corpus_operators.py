@@ -227,6 +227,15 @@ def test_quotes_of_a_benchmark_item_are_found_wherever_they_start():
         assert decontamination.matching_items(other[:60] + changed, index) == [1]
 
 
+def test_benchmark_passages_are_found_in_any_case_and_alphabet(spark):
+    texts = ["Съешь же ещё этих мягких французских булок, да выпей чаю", "Ξεσκεπάζω την ψυχοφθόρα βδελυγμία στους δρόμους",
+             "Straßen, Füße, Größe, Grüße: zwölf Boxkämpfer jagen Viktor quer über den großen Deich"]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, t.upper()) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = docs.select("doc_id", decontamination.benchmark_items(F.col("text"), benchmark).alias("items")).collect()
+    assert {r.doc_id: r["items"] for r in got} == {0: [0], 1: [1], 2: [2]}
+
+
 def test_quality_model_learns_from_few_labels(spark):
     rng = random.Random(6)
     good = [" ".join(_words(rng, 40)) for _ in range(150)]

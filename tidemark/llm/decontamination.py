@@ -1,6 +1,7 @@
 """Find benchmark passages in documents by counting shared q-grams and aligning what is left.
 
-Texts are compared in lower case with runs of white space as one space, byte by byte. A document holds an item if it holds a passage of at least 80 bytes of it,
+Texts are compared without regard to case, in any alphabet, and with runs of white space as one
+space, byte by byte. A document holds an item if it holds a passage of at least 80 bytes of it,
 wherever that starts and ends in the item, with at most one edit in 16 bytes. Of an item shorter
 than that it must hold the whole.
 
@@ -52,8 +53,13 @@ class Index(NamedTuple):
     offset_of: np.ndarray
 
 
+def without_case(text: Column) -> Column:
+    """The text's bytes in upper case, which tells fewer letters apart than lower case: ß and ss are both SS."""
+    return F.upper(text.cast("string")).cast("binary")
+
+
 def comparable(text: bytes | None) -> bytes:
-    return b" ".join((text or b"").lower().split())
+    return b" ".join((text or b"").split())
 
 
 def _bounds(length: int) -> tuple[int, int]:
@@ -171,14 +177,14 @@ def _looking_for(shared):
 def benchmark_items(text: Column, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Column:
     """Array of the ids of benchmark items found in ``text``; empty for a clean text."""
     spark = benchmark.sparkSession
-    items = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).dropna()
+    items = benchmark.select(F.col(id_col).cast("long").alias("id"), without_case(F.col(text_col)).alias("text")).dropna()
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + total // BLOCK_BYTES
     found = []
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
         shared = spark.sparkContext.broadcast(build_index([(r["id"], bytes(r["text"])) for r in rows]))
-        found.append(_looking_for(shared)(F.coalesce(text.cast("binary"), F.lit(b""))))
+        found.append(_looking_for(shared)(F.coalesce(without_case(text), F.lit(b""))))
     return F.array_sort(F.array_distinct(F.concat(*found)))
 
 
