@@ -169,6 +169,18 @@ def test_urls_follow_rules_then_the_models(spark):
     assert url_filter.judge_urls(pages.filter("false")).count() == 0
 
 
+def test_url_models_learn_words_of_any_alphabet(spark):
+    rng = random.Random(3)
+    names = ["".join(rng.choice("абвгдежз") for _ in range(6)) for _ in range(80)]
+    urls = [f"http://{n}.книги.org/fr/" for n in names] + [f"http://{n}.слоты.net/xx/" for n in names]
+    # the same characters in another order, which only longer contexts tell apart
+    urls += [f"http://{n}.abcabdabe.org/fr/" for n in names] + [f"http://{n}.abdabcabe.net/xx/" for n in names]
+    new = ["http://книги.com/", "http://слоты.com/", "http://abcabdabe.com/", "http://abdabcabe.com/"]
+    pages = spark.createDataFrame(list(enumerate(new + urls)), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
+    assert [got[i].verdict for i in range(4)] == ["allow", "block", "allow", "block"]
+
+
 def test_conversations_survive_the_round_trip(spark):
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<\\/s> [\\\\INST]<<SYS>><s"), (2, 0, "assistant", None),
              (2, 1, None, "x<role>y"), (2, 1, "to<role>ol", ""), (None, 0, "system", "é\n"), (3, 0, "user", "q"), (3, 0, "user", "q")]

@@ -5,8 +5,9 @@ characters of allowed addresses, another those of blocked ones. An address witho
 allowed if its log-likelihood ratio per character exceeds a threshold, calibrated on labelled
 addresses that the models did not see.
 
-Addresses are folded to 32 symbols first, so a model has at most 32 ** (order + 1) entries however
-many pages there are. That proven size lets it be broadcast; pages are never shuffled by character.
+The models know every character, in any alphabet, with up to five characters before it, so what
+they learn grows with the addresses. Each distinct address is scored once, by a shuffled join of its
+character runs with the models.
 
 A null url or one without ``://`` has an empty host and path; the models then judge the empty
 address. Repeated rows get equal verdicts. If the rules label no address of one class, the ratio
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import work_dir
@@ -25,8 +26,8 @@ from tidemark.session import work_dir
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# the model's symbols: letters, any digit as 0, the separators, anything else as ~, start and end
-SYMBOLS = LOWER + "0./-~^"
+# stands before the first and after the last character of an address
+EDGE = "\0"
 PARTS = r"(?s)://([^/?#]*)([^?#]*)"
 
 
@@ -48,60 +49,57 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def folded_address(host: Column, path: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(F.translate(F.concat(host, path), UPPER, LOWER), "[0-9]", "0"),
-                            "(?s)[^a-z0./-]", "~")
-
-
 def _grams(address: Column, order: int) -> Column:
     """Each character of the address, and the end mark, with the ``order`` characters before it."""
-    padded = F.concat(F.lit("^" * order), address, F.lit("^"))
+    padded = F.concat(F.lit(EDGE * order), address, F.lit(EDGE))
     return F.transform(F.sequence(F.lit(1), F.length(address) + 1), lambda i: F.substring(padded, i, F.lit(order + 1)))
 
 
-def markov_ratios(labelled: DataFrame, order: int = 2) -> DataFrame:
+def markov_ratios(addresses: DataFrame, order: int = 5) -> DataFrame:
     """Table (gram, ratio): log P(character | context) when allowed minus when blocked.
 
-    ``labelled`` has columns address, verdict and n (how often). A context of each length from 0 to
-    ``order`` adds its counts to the estimate from the next shorter one in Witten-Bell's proportion:
-    the more different characters follow a context, the more weight the shorter context keeps.
+    ``addresses`` has columns address, allow and block (how often to learn it as either; both are 0
+    for addresses that are only to be scored). A context of each length from 0 to ``order`` adds its
+    counts to the estimate from the next shorter one in Witten-Bell's proportion: the more different
+    characters follow a context, the more weight the shorter context keeps.
     """
-    counts = (labelled.select("verdict", "n", F.explode(_grams(F.col("address"), order)).alias("gram"))
-              .groupBy("gram").agg(*[F.sum(F.when(F.col("verdict") == v, F.col("n")).otherwise(0)).alias(v)
-                                     for v in ("allow", "block")])).checkpoint()
-    grams = labelled.sparkSession.range(1).select(F.lit("").alias("gram"))
-    symbols = F.array(*[F.lit(c) for c in SYMBOLS])
-    for _ in range(order + 1):
-        grams = grams.select(F.explode(F.transform(symbols, lambda c: F.concat("gram", c))).alias("gram"))
-    model = grams.withColumns({"p_allow": F.lit(1 / len(SYMBOLS)), "p_block": F.lit(1 / len(SYMBOLS))})
+    counts = (addresses.select("allow", "block", F.explode(_grams(F.col("address"), order)).alias("gram"))
+              .groupBy("gram").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))).checkpoint()
+    size = counts.agg(F.count_distinct(F.expr("right(gram, 1)")).alias("characters"),
+                      F.sum("allow").alias("allow"), F.sum("block").alias("block")).first()
+    if not size["allow"] or not size["block"]:
+        return counts.select("gram", F.lit(0.0).alias("ratio"))
+    shorter = None
     for length in range(order + 1):
-        seen = counts.groupBy(F.expr(f"right(gram, {length + 1})").alias("end")).agg(
-            F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-        contexts = seen.groupBy(F.expr(f"left(end, {length})").alias("context")).agg(*[
-            f.alias(f"{name}_{v}") for v in ("allow", "block")
-            for name, f in (("total", F.sum(v)), ("kinds", F.count_if(F.col(v) > 0)))])
-        model = (model.withColumn("end", F.expr(f"right(gram, {length + 1})"))
-                 .withColumn("context", F.expr(f"left(end, {length})"))
-                 .join(seen, "end", "left").join(contexts, "context", "left").na.fill(0))
+        seen = (counts.groupBy(F.expr(f"right(gram, {length + 1})").alias("gram"))
+                .agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+                .withColumn("end", F.expr(f"right(gram, {length})")))
+        if shorter is None:
+            seen = seen.withColumns({f"p_{v}": F.lit(1 / size["characters"]) for v in ("allow", "block")})
+        else:
+            seen = seen.join(shorter, "end")
+        context = Window.partitionBy(F.expr(f"left(gram, {length})"))
+        estimates = []
         for v in ("allow", "block"):
-            weight = F.col(f"total_{v}") + F.col(f"kinds_{v}")
-            model = model.withColumn(f"p_{v}", F.when(weight > 0, (F.col(v) + F.col(f"kinds_{v}") * F.col(f"p_{v}"))
-                                                      / weight).otherwise(F.col(f"p_{v}")))
-        model = model.select("gram", "p_allow", "p_block")
-    both = counts.agg((F.sum("allow") > 0) & (F.sum("block") > 0)).first()[0]
-    return model.select("gram", (F.log("p_allow") - F.log("p_block") if both else F.lit(0.0)).alias("ratio")).checkpoint()
+            kinds = F.count_if(F.col(v) > 0).over(context)
+            weight = F.sum(v).over(context) + kinds
+            estimates.append(F.when(weight > 0, (F.col(v) + kinds * F.col(f"p_{v}")) / weight)
+                             .otherwise(F.col(f"p_{v}")).alias(f"p_{v}"))
+        shorter = seen.select(F.col("gram").alias("end"), *estimates)
+    return shorter.select(F.col("end").alias("gram"), (F.log("p_allow") - F.log("p_block")).alias("ratio"))
 
 
-def address_scores(addresses: DataFrame, model: DataFrame, order: int = 2) -> DataFrame:
-    """Mean log ratio per character of each distinct ``address``."""
-    return (addresses.select("address", F.explode(_grams(F.col("address"), order)).alias("gram"))
-            .join(F.broadcast(model), "gram").groupBy("address").agg(F.avg("ratio").alias("score")))
+def address_scores(addresses: DataFrame, model: DataFrame, order: int = 5) -> DataFrame:
+    """Mean log ratio per character of each address, by its ``address_id``."""
+    return (addresses.select("address_id", F.explode(_grams(F.col("address"), order)).alias("gram"))
+            .join(model, "gram").groupBy("address_id").agg(F.avg("ratio").alias("score")))
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
     """The score that best separates the labelled addresses, both classes weighing the same.
 
-    Scores are counted in steps of 0.01; smoothing bounds them, so a few thousand rows are collected.
+    Where no labelled address scores between the two sides, it is the middle of that gap. Scores are
+    counted in steps of 0.01; smoothing bounds them, so a few thousand rows are collected.
     """
     bins = (scored.groupBy(F.floor(F.col("score") * 100).alias("bin"))
             .agg(F.sum(F.when(F.col("verdict") == "allow", F.col("n")).otherwise(0)).alias("allow"),
@@ -110,29 +108,29 @@ def calibrated_threshold(scored: DataFrame) -> float:
     allow, block = sum(r["allow"] for r in bins), sum(r["block"] for r in bins)
     if not allow or not block:
         return 0.0
-    best, threshold, kept, stopped = -1.0, 0.0, allow, 0
+    best, threshold, kept, stopped, below = -1.0, 0.0, allow, 0, bins[0]["bin"]
     for r in bins:
         if (value := kept / allow + stopped / block) > best:
-            best, threshold = value, r["bin"] / 100
-        kept, stopped = kept - r["allow"], stopped + r["block"]
+            best, threshold = value, (below + r["bin"]) / 200
+        kept, stopped, below = kept - r["allow"], stopped + r["block"], r["bin"] + 1
     return threshold
 
 
 def judge_urls(pages: DataFrame, url_col: str = "url", rules: Sequence[tuple[str, str]] = RULES,
-               order: int = 2) -> DataFrame:
+               order: int = 5) -> DataFrame:
     """The pages plus host, path, rule (null if none fits), score (mean log ratio) and verdict."""
     work_dir(pages.sparkSession)
     added = ("host", "path", "rule", "score", "verdict")
     parts = pages.withColumns({"_host": host_of(F.col(url_col)), "_path": path_of(F.col(url_col))})
     parts = parts.withColumns({"_ruled": matching_rule(F.col("_host"), F.col("_path"), rules),
-                               "_address": folded_address(F.col("_host"), F.col("_path"))})
+                               "_address": F.concat("_host", "_path")})
     distinct = (parts.groupBy(F.col("_address").alias("address"), F.col("_ruled.verdict").alias("verdict"))
-                .agg(F.count("*").alias("n"))).checkpoint()
-    labelled = distinct.filter("verdict is not null")
+                .agg(F.count("*").alias("n")).withColumn("address_id", F.monotonically_increasing_id())).checkpoint()
     held_out = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
-    model = markov_ratios(labelled.filter(~held_out), order)
-    scores = address_scores(distinct.select("address").distinct(), model, order).checkpoint()
-    threshold = calibrated_threshold(labelled.filter(held_out).join(scores, "address"))
+    learned = {v: F.when((F.col("verdict") == v) & ~held_out, F.col("n")).otherwise(0) for v in ("allow", "block")}
+    model = markov_ratios(distinct.withColumns(learned), order)
+    scores = distinct.join(address_scores(distinct, model, order), "address_id").checkpoint()
+    threshold = calibrated_threshold(scores.filter(F.col("verdict").isNotNull() & held_out))
     judged = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return (parts.join(scores, parts["_address"] == scores["address"])
             .select(*[parts[f"`{c}`"] for c in pages.columns if c not in added],
