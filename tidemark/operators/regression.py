@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,3 +138,21 @@ def coefficient_table(spark: SparkSession, names: Sequence[str], beta: np.ndarra
     se = np.sqrt(np.maximum(np.diag(cov), 0.0))
     rows = [(n, float(b), float(s)) for n, b, s in zip(names, beta, se)]
     return spark.createDataFrame(rows, "term string, coef double, se double")
+
+
+def product_sums(rows: DataFrame) -> np.ndarray:
+    """Sums over all rows of the product of every two columns, from one pass; columns are doubles without nulls."""
+    size = len(rows.columns)
+
+    def add(batches):
+        total = np.zeros((size, size))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy() for c in batch.columns])
+            total += x.T @ x
+        yield pa.record_batch([pa.array(np.arange(size * size)), pa.array(total.ravel())], names=["cell", "value"])
+
+    cells = rows.mapInArrow(add, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect()
+    total = np.zeros(size * size)
+    for r in cells:
+        total[r["cell"]] = r["value"]
+    return total.reshape(size, size)

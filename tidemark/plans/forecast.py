@@ -86,6 +86,13 @@ def _css_fit(y: np.ndarray, model: str):
 ARIMA_ORDERS = ["ARIMA(0,0,0)", "ARIMA(1,0,0)", "ARIMA(0,1,0)"]
 
 
+def best_arima(y: np.ndarray, orders: list[str] = ARIMA_ORDERS):
+    """The order with the lowest AIC for a series: (order, aic, forecaster of h steps from the last value)."""
+    fits = [(o, f) for o in orders if (f := _css_fit(y, o)) is not None]
+    order, (aic, forecaster) = min(fits, key=lambda x: (x[1][0], orders.index(x[0])))
+    return order, aic, forecaster
+
+
 def points_forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly points in the second half of the season per club series from the ARIMA order with the lowest AIC
     (conditional least squares over mean, AR(1) and random walk with drift) fitted on the first half.
@@ -99,9 +106,7 @@ def points_forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
         if test.empty:
             return pd.DataFrame(columns=FORECAST_SCHEMA.fieldNames())
         y = train["y"].to_numpy(float) if len(train) else np.array([MEAN_POINTS])
-        fits = [(o, _css_fit(y, o)) for o in ARIMA_ORDERS]
-        fits = [(o, f) for o, f in fits if f is not None]
-        order, (aic, fc) = min(fits, key=lambda x: (x[1][0], ARIMA_ORDERS.index(x[0])))
+        order, aic, fc = best_arima(y)
         pred = fc(len(test), y[-1])
         return pd.DataFrame({"competition": test["competition"], "season": test["season"], "club_id": test["club_id"],
                              "matchday": test["matchday"].astype("int32"), "actual": test["y"].astype(float),
