@@ -40,6 +40,26 @@ def test_isotonic_is_monotone_and_least_squares(spark):
     assert sum(n * c for _, n, c in got) == pytest.approx(y.sum())
 
 
+def test_isotonic_fit_of_one_group_over_many_tasks(spark):
+    rng = np.random.default_rng(8)
+    rows = [(None if i % 9 == 0 else "big", round(float(x), 3), int(rng.uniform() < x ** 2)) for i, x in enumerate(rng.uniform(0, 1, 4000))]
+    df = spark.createDataFrame(rows, "competition string, p double, y int")
+    got = {(r.competition, r.p): r.calibrated for r in isotonic_fit(df, ["competition"], "p", "y", partitions=23).collect()}
+    assert len(got) == len({r[:2] for r in rows})
+    for group in ("big", None):
+        points = sorted({r[1] for r in rows if r[0] == group})
+        sums = {p: [0, 0] for p in points}
+        for g, p, y in rows:
+            if g == group:
+                sums[p][0] += y
+                sums[p][1] += 1
+        # the fit at a point is the largest, over starts up to it, of the smallest mean over ends from it on
+        y, n = np.cumsum([[0, 0], *sums.values()], axis=0).T
+        means = (y[None, 1:] - y[:-1, None]) / np.maximum(n[None, 1:] - n[:-1, None], 1)
+        for k in range(0, len(points), 29):
+            assert got[group, points[k]] == pytest.approx(means[:k + 1, k:].min(axis=1).max())
+
+
 def test_t_test_p_value_and_interval(spark, sf001):
     r = {x.competition: x for x in markets.home_away_t_test(spark, sf001).collect()}
     for x in r.values():

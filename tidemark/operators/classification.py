@@ -9,7 +9,7 @@ table, and rows are accumulated only within their bucket.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import work_dir
+
 SCORE_BUCKETS = 4096
 
 
@@ -103,23 +105,38 @@ def _pava(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.repeat(np.array(vals), sizes)
 
 
-def isotonic_fit(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
+def isotonic_fit(df: DataFrame, by: Sequence[str], x: str, y: str, partitions: int | None = None) -> DataFrame:
     """Non-decreasing least-squares fit of ``y`` on ``x`` per group; equal x share one value.
 
-    Rows are first reduced to one weighted point per (group, distinct x) by a partial aggregate;
-    the pool-adjacent-violators pass then runs per group over those points in a grouped pandas
-    function, so a group's size is its number of distinct x values.
+    Pooling is mergeable: neighbours that violate the order anywhere end up in one block. So points
+    are sorted and dealt into ranges, each range pools its own points, and only the blocks that are
+    left, few even for a large group, are pooled once more together.
     """
+    work_dir(df.sparkSession)
     by = list(by)
-    pts = df.groupBy(*by, x).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(y).cast("double")).alias("_m"))
-    fields = [pts.schema[c] for c in by] + [T.StructField(x, T.DoubleType()), T.StructField("n", T.LongType()),
-                                            T.StructField("calibrated", T.DoubleType())]
-    schema = T.StructType(fields)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(x, kind="mergesort")
-        fitted = _pava(pdf[x].to_numpy(float), pdf["_m"].to_numpy(float), pdf["n"].to_numpy(float))
-        out = pdf[[*by, x, "n"]].copy()
-        out["calibrated"] = fitted
-        return out
-    return pts.groupBy(*by).applyInPandas(fit, schema)
+    points = df.groupBy(*by, x).agg(F.count(F.lit(1)).alias("n"), F.avg(F.col(y).cast("double")).alias("_mean"))
+    points = points.select(*by, F.col(x).cast("double").alias(x), "n", "_mean")
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pool(pdf: pd.DataFrame, at: str) -> pd.Series:
+        """Where the block of each point starts; points are sorted by ``at`` within a group."""
+        fitted = pd.Series(_pava(pdf[at].to_numpy(), pdf["_mean"].to_numpy(), pdf["n"].to_numpy(float)), pdf.index)
+        return pdf[at].where(fitted.diff() != 0).ffill()
+
+    def pool_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                yield pdf.assign(_block=pd.concat([pool(g, x) for _, g in pdf.groupby(by, dropna=False, sort=False)]))
+
+    local = (points.repartitionByRange(parts, *by, x).sortWithinPartitions(*by, x)
+             .mapInPandas(pool_ranges, T.StructType([*points.schema, T.StructField("_block", T.DoubleType())])).checkpoint())
+    blocks = local.groupBy(*by, "_block").agg((F.sum(F.col("n") * F.col("_mean")) / F.sum("n")).alias("_mean"), F.sum("n").alias("n"))
+
+    def pool_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_block")
+        return pdf.assign(calibrated=_pava(pdf["_block"].to_numpy(), pdf["_mean"].to_numpy(), pdf["n"].to_numpy(float))).drop(columns=["_mean", "n"])
+
+    keys = [blocks.schema[c] for c in (*by, "_block")]
+    fitted = blocks.groupBy(*by).applyInPandas(pool_blocks, T.StructType([*keys, T.StructField("calibrated", T.DoubleType())]))
+    same = [local[c].eqNullSafe(fitted[c]) for c in (*by, "_block")]
+    return local.join(fitted, same).select(*[local[c] for c in (*by, x, "n")], "calibrated")

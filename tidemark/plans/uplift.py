@@ -4,18 +4,18 @@ the Qini curve.
 
 A unit is (club, competition, season); the outcome is points per match; covariates are known at
 the start of the season (previous season's points and goal difference per match, squad value).
-Matching pairs each treated unit with the control of nearest score in its competition through
-ordered windows (previous and next control), never through a cross join.
+Matching pairs each treated unit with the control of nearest score in its competition, within a caliper.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import season_start_year, season_text
+from tidemark.operators.matching import nearest_match
 from tidemark.operators.ranking import global_running_sum
 from tidemark.operators.regression import logistic_fit
 from tidemark.plans.common import club_rows, played_matches
@@ -25,6 +25,7 @@ from tidemark.sources.tables import load
 COVARIATES = ["prev_ppg", "prev_gd", "squad_value_m"]
 INTERACTIONS = [f"treated_{c}" for c in COVARIATES]
 UNIT = ["club_id", "competition", "season"]
+CALIPER = 0.2           # standard deviations of the log-odds; pairs further apart are not comparable
 
 
 def units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,42 +46,39 @@ def units(spark: SparkSession, data_dir: str) -> DataFrame:
     return u.checkpoint()
 
 
-def propensity_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def propensity_match(spark: SparkSession, data_dir: str, caliper: float = CALIPER) -> DataFrame:
     """Each treated club season matched (with replacement) to the unchanged club season of nearest
-    propensity score in its competition; standardised mean differences before and after matching
-    are repeated on every row as the balance report."""
+    propensity score in its competition, if one lies within the caliper; columns of the control are null otherwise.
+
+    Standardised mean differences before and after matching are repeated on every row as the balance report.
+    """
     u = units(spark, data_dir)
     names = ["intercept", *COVARIATES]
     xs = {n: (F.lit(1.0) if n == "intercept" else F.col(n)) for n in names}
     _, beta, _ = logistic_fit(u, xs, F.col("treated"), l2=0.1)
-    eta = sum(F.lit(float(b)) * xs[n] for b, n in zip(beta, names))
-    s = u.withColumn("score", F.lit(1.0) / (1 + F.exp(-eta)))
-    w = Window.partitionBy("competition").orderBy("score", "club_id", "season")
-    ctrl = F.struct("score", "club_id", "season", *COVARIATES, "ppg")
-    s = s.withColumn("_c", F.when(F.col("treated") == 0, ctrl))
-    s = (s.withColumn("_prev", F.last("_c", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-         .withColumn("_next", F.first("_c", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))))
-    t = s.where(F.col("treated") == 1)
-    dp = F.abs(F.col("score") - F.col("_prev.score"))
-    dn = F.abs(F.col("_next.score") - F.col("score"))
-    pick = F.when(F.col("_next").isNull() | (F.col("_prev").isNotNull() & (dp <= dn)), F.col("_prev")).otherwise(
-        F.col("_next"))
-    m = t.withColumn("_m", pick).where(F.col("_m").isNotNull())
-    pairs = m.select("club_id", "competition", "season", "score", "ppg", *COVARIATES,
-                     F.col("_m.club_id").alias("control_club_id"), F.col("_m.season").alias("control_season"),
-                     F.col("_m.score").alias("control_score"), F.col("_m.ppg").alias("control_ppg"),
-                     *[F.col(f"_m.{c}").alias(f"control_{c}") for c in COVARIATES])
-    sd = u.agg(*[F.stddev_samp(c).alias(f"sd_{c}") for c in COVARIATES])
-    before = u.groupBy().agg(*[(F.avg(F.when(F.col("treated") == 1, F.col(c))) -
-                                F.avg(F.when(F.col("treated") == 0, F.col(c)))).alias(f"b_{c}") for c in COVARIATES])
-    after = pairs.agg(*[(F.avg(c) - F.avg(f"control_{c}")).alias(f"a_{c}") for c in COVARIATES])
-    bal = before.crossJoin(after).crossJoin(sd).select(
-        F.create_map(*[x for c in COVARIATES for x in (F.lit(c), F.try_divide(F.col(f"b_{c}"), F.col(f"sd_{c}")))])
-        .alias("smd_before"),
-        F.create_map(*[x for c in COVARIATES for x in (F.lit(c), F.try_divide(F.col(f"a_{c}"), F.col(f"sd_{c}")))])
-        .alias("smd_after"))
-    return pairs.select("club_id", "competition", "season", "score", "control_club_id", "control_season",
-                        "control_score", (F.col("ppg") - F.col("control_ppg")).alias("effect")).crossJoin(bal)
+    # the caliper counts in log-odds, which unlike probabilities don't bunch up at the ends
+    scored = u.withColumn("log_odds", sum(F.lit(float(b)) * xs[n] for b, n in zip(beta, names))).checkpoint()
+    spread = scored.agg(F.stddev_samp("log_odds")).first()[0] or 0.0
+    pairs = nearest_match(scored, "competition", ["club_id", "season"], "log_odds", F.col("treated") == 1, caliper * spread).checkpoint()
+    return pairs.select(*UNIT, _probability("log_odds").alias("score"), F.col("control.club_id").alias("control_club_id"),
+                        F.col("control.season").alias("control_season"), _probability("control.log_odds").alias("control_score"),
+                        (F.col("ppg") - F.col("control.ppg")).alias("effect")).crossJoin(balance_report(scored, pairs))
+
+
+def _probability(log_odds: str) -> F.Column:
+    return 1 / (1 + F.exp(-F.col(log_odds)))
+
+
+def balance_report(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row: per covariate the difference in means of treated and control rows, in standard deviations,
+    over all rows (smd_before) and over matched pairs (smd_after)."""
+    treated = F.col("treated") == 1
+    before = rows.agg(*[(F.avg(F.when(treated, F.col(c))) - F.avg(F.when(~treated, F.col(c)))).alias(f"before_{c}") for c in COVARIATES],
+                      *[F.stddev_samp(c).alias(f"sd_{c}") for c in COVARIATES])
+    after = pairs.filter("control is not null").agg(*[(F.avg(c) - F.avg(f"control.{c}")).alias(f"after_{c}") for c in COVARIATES])
+    return before.crossJoin(after).select(*[
+        F.create_map(*[x for c in COVARIATES for x in (F.lit(c), F.try_divide(f"{when}_{c}", f"sd_{c}"))]).alias(f"smd_{when}")
+        for when in ("before", "after")])
 
 
 def _lr(df: DataFrame, features, label: str = "ppg"):
