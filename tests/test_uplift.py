@@ -44,3 +44,16 @@ def test_survival_falls_with_the_horizon_and_ends_with_the_last_event(spark, sf0
     for a, b in zip(rows, rows[1:]):
         if a.player_id == b.player_id and b.survival is not None:
             assert 0 <= b.survival <= a.survival <= 1
+
+
+def test_qini_finds_a_planted_effect_and_none_in_noise(spark):
+    rng = random.Random(3)
+    areas = []
+    for effect in (1.0, 0.0):
+        rows = []
+        for i in range(1500):
+            x, treated = [rng.gauss(0, 1) for _ in range(3)], i % 2
+            rows.append((i, "league", "2020-21", treated, 1.4 + treated * effect * x[0] + rng.gauss(0, 0.5), *x))
+        units = spark.createDataFrame(rows, "club_id long, competition string, season string, treated int, ppg double, prev_ppg double, prev_gd double, squad_value_m double")
+        areas.append(uplift.qini(uplift.cross_fitted_uplift(units)).first().area)
+    assert areas[0] > 50 and abs(areas[1]) < 0.2 * areas[0]

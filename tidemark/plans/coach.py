@@ -24,6 +24,9 @@ CONTROL_WINDOW = 10
 N_CONTROLS = 5
 WINDOW = 10
 REFERENCE_MATCHDAY = 19
+# matchdays up to the change, and spans (after, up to) of matchdays since it
+BEFORE = 15
+HORIZONS = {"short": (0, 5), "sustained": (5, 15)}
 # Compensation bands (exclusive upper bounds in money) and pre-change form bands (points per match).
 COMP_BANDS = [("low", 500_000), ("mid", 2_000_000), ("high", None)]
 FORM_BANDS = [("poor", 1.0), ("average", 1.5), ("good", None)]
@@ -145,25 +148,57 @@ def _meta(df: DataFrame, by: str) -> DataFrame:
     den = F.col("sw") - F.col("sw2") / F.col("sw")
     a = (a.withColumn("fixed", fixed).withColumn("fixed_se", F.lit(1.0) / F.sqrt("sw"))
          .withColumn("q", F.greatest(q, F.lit(0.0)))
-         .withColumn("tau2", F.when(den > 0, F.greatest(F.lit(0.0), (F.col("q") - (F.col("k") - 1)) / den))
+         .withColumn("tau2", F.when((F.col("k") > 1) & (den > 0), F.greatest(F.lit(0.0), (F.col("q") - (F.col("k") - 1)) / den))
                      .otherwise(F.lit(0.0))))
     return a.select(by, "k", "fixed", "fixed_se", "q", "tau2")
 
 
+def pool_effects(effects: DataFrame, by: str) -> DataFrame:
+    """Fixed- and random-effects means of the effects ``did`` with errors ``se`` per value of ``by``."""
+    fixed = _meta(effects, by)
+    rw = effects.join(fixed.select(by, "tau2"), by).withColumn("_w", F.lit(1.0) / (F.col("se") ** 2 + F.col("tau2")))
+    rnd = rw.groupBy(by).agg((F.sum(F.col("_w") * F.col("did")) / F.sum("_w")).alias("random"),
+                             (F.lit(1.0) / F.sqrt(F.sum("_w"))).alias("random_se"))
+    return fixed.join(rnd, by)
+
+
 def coach_change_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed- and random-effects pooled coach-change effects, per reason and over all changes."""
     d = did_rows(spark, data_dir).where(F.col("se") > 0).select("reason", "did", "se")
-    both = d.unionByName(d.withColumn("reason", F.lit("all")))
-    fixed = _meta(both, "reason")
-    rw = both.join(fixed.select("reason", "tau2"), "reason").withColumn(
-        "_w", F.lit(1.0) / (F.col("se") ** 2 + F.col("tau2")))
-    rnd = rw.groupBy("reason").agg((F.sum(F.col("_w") * F.col("did")) / F.sum("_w")).alias("random"),
-                                   (F.lit(1.0) / F.sqrt(F.sum("_w"))).alias("random_se"))
+    pooled = pool_effects(d.unionByName(d.withColumn("reason", F.lit("all"))), "reason")
     reasons = changes(spark, data_dir).select("reason").distinct().unionByName(
         spark.createDataFrame([("all",)], "reason string"))
-    out = reasons.join(fixed, "reason", "left").join(rnd, "reason", "left")
-    return out.select("reason", F.coalesce("k", F.lit(0)).cast("bigint").alias("k"), "fixed", "fixed_se", "q",
-                      "tau2", "random", "random_se")
+    return reasons.join(pooled, "reason", "left").select(
+        "reason", F.coalesce("k", F.lit(0)).cast("bigint").alias("k"), "fixed", "fixed_se", "q", "tau2", "random", "random_se")
+
+
+def horizon_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per change and horizon: did, the club's gain in expected goals over that of its controls, and its error se.
+
+    Soon after a change is ``short``, later on ``sustained``; both are held against the matches up to the change.
+    """
+    ch = changes(spark, data_dir).select("change_id", "competition", "season", F.col("matchday").alias("m"), F.col("club_id").alias("changed"))
+    controls = coach_change_controls(spark, data_dir).select("change_id", F.col("control_club_id").alias("club_id"))
+    clubs = ch.withColumn("club_id", F.col("changed")).unionByName(ch.join(controls, "change_id"))
+    xg = club_rows(played_matches(spark, data_dir, scored=False)).select("competition", "season", "club_id", "matchday", "xg_for")
+    since = F.col("matchday") - F.col("m")
+    mean = lambda after, upto: F.avg(F.when((since > after) & (since <= upto), F.col("xg_for")))
+    gains = (clubs.join(xg, ["competition", "season", "club_id"]).groupBy("change_id", "club_id", "changed")
+             .agg(mean(-BEFORE, 0).alias("before"), *[mean(*span).alias(name) for name, span in HORIZONS.items()]))
+    each = gains.select("change_id", (F.col("club_id") == F.col("changed")).alias("own"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("horizon"), (F.col(name) - F.col("before")).alias("gain")) for name in HORIZONS])))
+    control = F.when(~F.col("own"), F.col("gain"))
+    return each.groupBy("change_id", "horizon").agg(
+        (F.max(F.when(F.col("own"), F.col("gain"))) - F.avg(control)).alias("did"),
+        F.try_divide(F.stddev_samp(control), F.sqrt(F.count(control))).alias("se"))
+
+
+def coach_change_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled effects of coach changes on expected goals soon after the change and later on."""
+    effects = horizon_effects(spark, data_dir).where(F.col("did").isNotNull() & (F.col("se") > 0))
+    horizons = spark.createDataFrame([(name,) for name in HORIZONS], "horizon string")
+    return horizons.join(pool_effects(effects, "horizon"), "horizon", "left").select(
+        "horizon", F.coalesce("k", F.lit(0)).cast("bigint").alias("changes"), "fixed", "fixed_se", "tau2", "random", "random_se")
 
 
 def _bands(value, bands, null_name=None) -> F.Column:
@@ -403,3 +438,25 @@ SELECT change_id, pre_ppg, post_ppg, post_ppg - pre_ppg AS naive_gain, a + b * p
        post_ppg - (a + b * pre_ppg) AS adjusted_gain,
        CASE WHEN post_ppg - pre_ppg <> 0 THEN (a + b * pre_ppg - pre_ppg) / (post_ppg - pre_ppg) END AS share_explained
 FROM t, line"""
+
+COACH_CHANGE_PERSISTENCE_SQL = f"""
+WITH {_CONTROLS_SQL},
+xg AS (SELECT competition, season, matchday, home_club_id AS club_id, home_xg AS xg FROM current_matches WHERE status = 'played'
+       UNION ALL SELECT competition, season, matchday, away_club_id, away_xg FROM current_matches WHERE status = 'played'),
+compared AS (SELECT change_id, club_id, true AS own FROM coach_changes UNION ALL SELECT change_id, control_club_id, false FROM controls),
+w AS (SELECT k.change_id, k.club_id, own, avg(xg) FILTER (WHERE x.matchday > c.matchday - 15 AND x.matchday <= c.matchday) AS before,
+             avg(xg) FILTER (WHERE x.matchday > c.matchday AND x.matchday <= c.matchday + 5) AS short,
+             avg(xg) FILTER (WHERE x.matchday > c.matchday + 5 AND x.matchday <= c.matchday + 15) AS sustained
+      FROM compared k JOIN coach_changes c USING (change_id)
+      JOIN xg x ON x.club_id = k.club_id AND x.competition = c.competition AND x.season = c.season GROUP BY 1, 2, 3),
+g AS (SELECT change_id, own, 'short' AS horizon, short - before AS gain FROM w UNION ALL SELECT change_id, own, 'sustained', sustained - before FROM w),
+e AS (SELECT horizon, max(gain) FILTER (WHERE own) - avg(gain) FILTER (WHERE NOT own) AS d,
+             stddev_samp(gain) FILTER (WHERE NOT own) / sqrt(count(gain) FILTER (WHERE NOT own)) AS se FROM g GROUP BY change_id, horizon),
+f AS (SELECT horizon, d, se FROM e WHERE d IS NOT NULL AND se > 0),
+s AS (SELECT horizon, count(*) AS k, sum(1 / se ^ 2) AS w, sum(1 / se ^ 4) AS w2, sum(d / se ^ 2) / sum(1 / se ^ 2) AS fixed FROM f GROUP BY 1),
+q AS (SELECT horizon, sum((d - fixed) ^ 2 / se ^ 2) AS q FROM f JOIN s USING (horizon) GROUP BY 1),
+t AS (SELECT *, CASE WHEN k > 1 THEN greatest(0, (q - (k - 1)) / (w - w2 / w)) ELSE 0 END AS tau2 FROM s JOIN q USING (horizon)),
+r AS (SELECT horizon, sum(d / (se ^ 2 + tau2)) / sum(1 / (se ^ 2 + tau2)) AS random, 1 / sqrt(sum(1 / (se ^ 2 + tau2))) AS random_se
+      FROM f JOIN t USING (horizon) GROUP BY 1)
+SELECT h.horizon, coalesce(k, 0)::BIGINT AS changes, fixed, 1 / sqrt(w) AS fixed_se, tau2, random, random_se
+FROM (VALUES ('short'), ('sustained')) h(horizon) LEFT JOIN t USING (horizon) LEFT JOIN r USING (horizon)"""

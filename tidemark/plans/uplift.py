@@ -9,6 +9,8 @@ Matching pairs each treated unit with the control of nearest score in its compet
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from tidemark.sources.tables import load
 COVARIATES = ["prev_ppg", "prev_gd", "squad_value_m"]
 INTERACTIONS = [f"treated_{c}" for c in COVARIATES]
 UNIT = ["club_id", "competition", "season"]
+FOLDS = 3
 CALIPER = 0.2           # standard deviations of the log-odds; pairs further apart are not comparable
 
 
@@ -123,12 +126,40 @@ def uplift_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.crossJoin(thr).select(*UNIT, "treated", "mu1", "mu0", "uplift_t", seg.alias("segment"))
 
 
+def cross_fitted_uplift(u: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """The units with ``uplift``, predicted by models that never saw the unit's club.
+
+    Separate models of treated and untreated units are fitted on all folds but the unit's own.
+    """
+    fold = F.pmod(F.xxhash64("club_id"), F.lit(folds))
+    parts = []
+    for k in range(folds):
+        others, own = u.where(fold != k), u.where(fold == k)
+        predicted = own
+        for name, treated in (("_mu1", 1), ("_mu0", 0)):
+            group = others.where(F.col("treated") == treated)
+            if group.isEmpty():
+                predicted = predicted.withColumn(name, F.lit(None).cast("double"))
+                continue
+            asm, model = _lr(group, COVARIATES)
+            predicted = model.setPredictionCol(name).transform(asm.transform(predicted)).drop("features")
+        parts.append(predicted)
+    return (reduce(DataFrame.unionByName, parts).withColumn("uplift", F.coalesce(F.col("_mu1") - F.col("_mu0"), F.lit(0.0)))
+            .drop("_mu1", "_mu0"))
+
+
 def qini_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative incremental points per match by descending T-learner uplift, the random line and
-    the area between them (repeated). The ranking is one global order over club seasons."""
-    r = uplift_rows(spark, data_dir)
+    """Cumulative incremental points per match by descending uplift, the random line and the area between them.
+
+    Uplift is cross-fitted, so no club season is ranked by a model that saw its result.
+    """
+    return qini(cross_fitted_uplift(units(spark, data_dir)))
+
+
+def qini(r: DataFrame) -> DataFrame:
+    """The curve over units ordered by ``uplift``, one global order; the area is repeated on every row."""
     t = F.col("treated") == 1
-    r = r.select(*UNIT, "uplift_t", F.lit(1).alias("one"), F.when(t, 1).otherwise(0).alias("is_t"),
+    r = r.select(*UNIT, F.col("uplift").alias("uplift_t"), F.lit(1).alias("one"), F.when(t, 1).otherwise(0).alias("is_t"),
                  F.when(~t, 1).otherwise(0).alias("is_c"), F.when(t, F.col("ppg")).otherwise(0.0).alias("y_t"),
                  F.when(~t, F.col("ppg")).otherwise(0.0).alias("y_c"))
     order = [F.col("uplift_t").desc(), *[F.col(u) for u in UNIT]]
