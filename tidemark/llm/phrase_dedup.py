@@ -19,11 +19,10 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.repeats import (MARKS, MARKS_SQL, NO_ID, PLACE, Unit, covered, join_spans, keyed_texts, ranges,
+from tidemark.llm.repeats import (NO_ID, PLACE, Unit, compared_spans, covered, join_spans, keyed_texts, marks, packed_windows, ranges,
                                   repeated_runs, run_contents, word_unit)
 
 
@@ -55,15 +54,11 @@ def later_occurrences(passages: list[list[bytes]], length: int) -> list[list[int
 def _compare(unit: Unit):
     def compare(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: [r[c] for c in PLACE])
-        passages, parts = [r["content"].split() for r in rows], []
-        for row, words, windows in zip(rows, passages, later_occurrences(passages, unit.length)):
+        spans = []
+        for row, windows in zip(rows, later_occurrences([r["content"].split() for r in rows], unit.length)):
             if windows:
-                first, last = ranges(np.array(windows))
-                parts += [(row["doc"], row["copy"], row["first"] + a, row["first"] + b, None) for a, b in zip(first.tolist(), last.tolist())]
-            if row["wide"]:
-                parts += [(row["doc"], row["copy"], row["first"] + i, row["first"] + i,
-                           xxhash.xxh3_128_digest(b" ".join(words[i:i + unit.length]))) for i in range(row["last"] - row["first"] + 1)]
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*parts), MARKS)], schema=MARKS) if parts else MARKS.empty_table()
+                spans += [(row["doc"], row["copy"], row["first"] + a, row["first"] + b) for a, b in zip(*map(np.ndarray.tolist, ranges(np.array(windows))))]
+        return marks(spans, packed_windows(rows, unit))
 
     return compare
 
@@ -93,13 +88,8 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 20, id_col: str = "do
     unit = word_unit(length)
     texts = keyed_texts(docs, id_col, text_col)
     runs = repeated_runs(texts, unit)
-    compared = (run_contents(texts, runs, unit).groupBy("shard", "part").applyInArrow(_compare(unit), MARKS_SQL)).checkpoint()
-    across = compared.filter("digest is not null")
-    earliest = across.groupBy("digest").agg(F.min(F.struct(*PLACE)).alias("origin"), F.count("*").alias("n")).filter("n > 1")
-    place = F.struct(*PLACE)
-    spans = (runs.filter(place != F.col("origin")).select("doc", "copy", "first", "last")
-             .unionByName(compared.filter("digest is null").drop("digest"))
-             .unionByName(across.join(earliest, "digest").filter(place != F.col("origin")).select("doc", "copy", "first", "last")))
+    spans = (runs.filter(F.struct(*PLACE) != F.col("origin")).select("doc", "copy", "first", "last")
+             .unionByName(compared_spans(run_contents(texts, runs, unit), _compare(unit), later_only=True)))
     return join_spans(texts, spans).mapInArrow(
         _cut(unit), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept binary")
 

@@ -8,8 +8,9 @@ form one class, so a passage that a million documents share costs one comparison
 anchors with several contents; :func:`run_contents` fetches one content per class for those and
 deals them into shards of bounded size, in which the exact comparison takes place.
 
-An anchor with more distinct contents than one task should hold is split over parts. Its windows are then
-also matched across the parts by a digest (``wide``).
+An anchor with more distinct contents than one task should hold is split over parts. Each part then
+also hands on its distinct windows, packed by digest, and :func:`merged_windows` finds by binary
+search those that several parts have.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.hashing import byte_values, span_hashes, window_hashes, word_hashes
+from tidemark.llm.hashing import byte_values, mixed, span_hashes, window_hashes, word_hashes
 from tidemark.session import work_dir
 
 SHARD_BYTES = 1 << 20
@@ -119,7 +120,7 @@ def _fetch(unit: Unit):
                     rows.append({"doc": doc, "copy": copy, **w, "content": piece if isinstance(piece, bytes) else unit.join(piece)})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
                 [("doc", pa.int64()), ("copy", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("shard", pa.int64()),
-                 ("part", pa.int64()), ("wide", pa.bool_()), ("content", pa.binary())]))
+                 ("part", pa.int64()), ("parts", pa.int64()), ("content", pa.binary())]))
 
     return fetch
 
@@ -134,11 +135,10 @@ def run_contents(texts: DataFrame, runs: DataFrame, unit: Unit) -> DataFrame:
     placed = (sample.join(parts, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
               .withColumn("part", F.when(F.col("parts") > 1, F.xxhash64("anchor", F.pmod("body", "parts"))).otherwise(0)))
     wanted = placed.groupBy("doc", "copy").agg(F.collect_list(F.struct(
-        "first", "last", F.pmod("anchor", F.lit(1 + total // SHARD_BYTES)).alias("shard"), "part",
-        (F.col("parts") > 1).alias("wide"))).alias("wanted"))
+        "first", "last", F.pmod("anchor", F.lit(1 + total // SHARD_BYTES)).alias("shard"), "part", "parts")).alias("wanted"))
     # rows that repeat exactly would fetch a content twice; one shuffle serves this and the comparison
     return (texts.join(wanted, ["doc", "copy"]).mapInArrow(
-        _fetch(unit), "doc long, copy long, first int, last int, shard long, part long, wide boolean, content binary")
+        _fetch(unit), "doc long, copy long, first int, last int, shard long, part long, parts long, content binary")
         .repartition("shard", "part").dropDuplicates(["shard", "part", *PLACE]))
 
 
@@ -163,5 +163,53 @@ def join_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     return texts.join(by_text, ["doc", "copy"], "left")
 
 
-MARKS = pa.schema([("doc", pa.int64()), ("copy", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("digest", pa.binary())])
-MARKS_SQL = "doc long, copy long, first int, last int, digest binary"
+MARKS = pa.schema([("doc", pa.int64()), ("copy", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
+                   ("shard", pa.int64()), ("bucket", pa.int64()), ("windows", pa.binary())])
+MARKS_SQL = "doc long, copy long, first int, last int, shard long, bucket long, windows binary"
+_WINDOW = np.dtype([("digest", "S16"), ("doc", "i8"), ("copy", "i8"), ("first", "i4"), ("several", "?")])
+
+
+def marks(spans: list[tuple], packed: list[tuple] = ()) -> pa.Table:
+    """Ranges of repeated windows (doc, copy, first, last) and packed windows (shard, bucket, windows) in one table."""
+    rows = [(*s, None, None, None) for s in spans] + [(None,) * 4 + p for p in packed]
+    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), MARKS)], schema=MARKS) if rows else MARKS.empty_table()
+
+
+def packed_windows(rows: list[dict], unit: Unit) -> list[tuple]:
+    """The distinct windows of one part of an anchor, each with its first place, dealt into as many buckets as there are parts."""
+    wide = [r for r in rows if r["parts"] > 1]
+    if not wide:
+        return []
+    found = []
+    for row in wide:
+        values = unit.values(row["content"])
+        lanes = [window_hashes(v, unit.length).astype(">u8") for v in (values, mixed(values))]
+        windows = np.empty(len(lanes[0]), _WINDOW)
+        windows["digest"] = np.column_stack(lanes).view("S16")[:, 0]
+        windows["doc"], windows["copy"], windows["first"] = row["doc"], row["copy"], row["first"] + np.arange(len(windows))
+        found.append(windows)
+    windows = np.sort(np.concatenate(found), order=["digest", *PLACE])
+    new = np.append(True, windows["digest"][1:] != windows["digest"][:-1])
+    windows["several"] = ~np.append(new[1:], True)
+    windows, parts = windows[new], max(r["parts"] for r in wide)
+    bucket = np.frombuffer(windows["digest"].tobytes(), ">u8")[::2] % np.uint64(parts)
+    return [(wide[0]["shard"], b, windows[bucket == b].tobytes()) for b in range(parts)]
+
+
+def merged_windows(later_only: bool):
+    """Among the packed windows of all parts, those that several parts have: all single ones, or all but the first."""
+    def merge(table: pa.Table) -> pa.Table:
+        windows = np.sort(np.frombuffer(b"".join(table["windows"].to_pylist()), _WINDOW), order=["digest", *PLACE])
+        low, high = (np.searchsorted(windows["digest"], windows["digest"], side) for side in ("left", "right"))
+        # places of a window that its own part has several times are known from there
+        wanted = windows[np.arange(len(windows)) > low if later_only else (high - low > 1) & ~windows["several"]]
+        return marks([(w["doc"], w["copy"], w["first"], w["first"]) for w in wanted])
+
+    return merge
+
+
+def compared_spans(contents: DataFrame, compare: Callable[[pa.Table], pa.Table], later_only: bool) -> DataFrame:
+    """Ranges (doc, copy, first, last) of the windows that repeat within the contents, compared shard by shard."""
+    compared = contents.groupBy("shard", "part").applyInArrow(compare, MARKS_SQL).checkpoint()
+    across = compared.filter("windows is not null").groupBy("shard", "bucket").applyInArrow(merged_windows(later_only), MARKS_SQL)
+    return compared.filter("windows is null").unionByName(across).select("doc", "copy", "first", "last")

@@ -4,7 +4,8 @@ Candidate passages come in shards (see :mod:`tidemark.llm.repeats`). In each sha
 built by Larsson and Sadakane's refinement: suffixes sorted by a prefix are sorted by one twice as
 long through the ranks of their middles, and only groups that are still tied are touched again.
 Kasai's scan then gives the common prefix of neighbours; a suffix that shares a whole window with a
-neighbour is repeated.
+neighbour is repeated. Passages too many for one shard are split, and their shards merged by binary
+search over sorted windows.
 
 Every occurrence is removed, the first one too. Null and empty texts have no bytes; rows that
 repeat are copies of each other and lose every window; texts shorter than a window lose nothing.
@@ -18,12 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.repeats import (MARKS, MARKS_SQL, NO_ID, Unit, byte_unit, covered, join_spans, keyed_texts, ranges,
-                                  repeated_runs, run_contents)
+from tidemark.llm.repeats import (NO_ID, Unit, byte_unit, compared_spans, covered, join_spans, keyed_texts, marks, packed_windows,
+                                  ranges, repeated_runs, run_contents)
 
 
 def suffix_array(codes: np.ndarray) -> np.ndarray:
@@ -50,28 +50,37 @@ def suffix_array(codes: np.ndarray) -> np.ndarray:
         suffixes, keys, length = suffixes[by_key], keys[by_key], 2 * length
 
 
-def common_prefixes(codes: np.ndarray, order: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int) -> np.ndarray:
-    """Length, up to ``most``, that each suffix shares with the one before it in order.
+def common_prefixes(body: np.ndarray, order: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int) -> np.ndarray:
+    """Length, up to ``most``, that each suffix of the bytes ``body`` shares with the one before it in order.
 
     Kasai's scan: from one suffix to the next the shared length drops by one at most. It runs over
-    all passages (starts, ends) side by side.
+    all passages (starts, ends) side by side and compares eight bytes at once.
     """
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     before = order[place - 1]
-    before[order[0]] = len(codes)
-    padded = np.concatenate([codes, np.full(most + 1, -1)]).astype(np.int16)
-    shared, now, at = np.zeros(len(codes), np.int64), np.zeros(len(starts), np.int64), starts.copy()
-    going = np.arange(len(starts))
-    while len(going := going[at[going] < ends[going]]):
-        now[going] = np.maximum(now[going] - 1, 0)
-        growing = going
+    before[order[0]] = len(body)
+    # suffixes end with their passage; the first one in order has nothing before it
+    room = np.append(np.repeat(ends, ends - starts + 1) - np.arange(len(body)), 0)
+    room = np.minimum(np.minimum(room[:-1], room[before]), most)
+    eights = np.ndarray(len(body) + most + 1, "<u8", np.concatenate([body, np.zeros(most + 8, np.uint8)]), strides=(1,))
+    # longest passages first, so that those still scanned are always the first ones
+    by_length = np.argsort(starts - ends, kind="stable")
+    starts, lengths = starts[by_length], (ends - starts)[by_length]
+    going = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
+    shared, now = np.zeros(len(body), np.int64), np.zeros(len(starts), np.int64)
+    for step, count in enumerate(going):
+        at, now = starts[:count] + step, np.maximum(now[:count] - 1, 0)
+        limit, other = room[at], before[at]
+        growing = np.flatnonzero(now < limit)
         while len(growing):
-            i, n = at[growing], now[growing]
-            growing = growing[(n < most) & (padded[i + n] == padded[before[i] + n])]
-            now[growing] += 1
-        shared[at[going]] = now[going]
-        at[going] += 1
+            n = now[growing]
+            differ = eights[at[growing] + n] ^ eights[other[growing] + n]
+            # equal bytes are zeros below the lowest bit that is set
+            equal = np.bitwise_count((differ & -differ) - np.uint64(1)) >> 3
+            now[growing] = n = n + equal
+            growing = growing[(equal == 8) & (n < limit[growing])]
+        shared[at] = now = np.minimum(now, limit)
     return shared[order]
 
 
@@ -80,10 +89,11 @@ def repeated_windows(contents: list[bytes], length: int) -> list[np.ndarray]:
     sizes = np.array([len(c) for c in contents])
     ends = np.cumsum(sizes + 1) - 1
     starts = ends - sizes
-    codes = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8).astype(np.int64) + 1
+    body = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8)
+    codes = body.astype(np.int64) + 1
     codes[ends] = 0
     order = suffix_array(codes)
-    long = common_prefixes(codes, order, starts, ends, length) >= length
+    long = common_prefixes(body, order, starts, ends, length) >= length
     repeated = np.zeros(len(codes), bool)
     repeated[order] = long | np.append(long[1:], False)
     # a window has to end inside its content
@@ -92,15 +102,11 @@ def repeated_windows(contents: list[bytes], length: int) -> list[np.ndarray]:
 
 def _compare(unit: Unit):
     def compare(table: pa.Table) -> pa.Table:
-        rows, parts = table.to_pylist(), []
+        rows, spans = table.to_pylist(), []
         for row, windows in zip(rows, repeated_windows([r["content"] for r in rows], unit.length)):
             if len(windows):
-                first, last = ranges(windows)
-                parts += [(row["doc"], row["copy"], row["first"] + a, row["first"] + b, None) for a, b in zip(first.tolist(), last.tolist())]
-            if row["wide"]:
-                parts += [(row["doc"], row["copy"], row["first"] + i, row["first"] + i,
-                           xxhash.xxh3_128_digest(row["content"][i:i + unit.length])) for i in range(row["last"] - row["first"] + 1)]
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*parts), MARKS)], schema=MARKS) if parts else MARKS.empty_table()
+                spans += [(row["doc"], row["copy"], row["first"] + a, row["first"] + b) for a, b in zip(*map(np.ndarray.tolist, ranges(windows)))]
+        return marks(spans, packed_windows(rows, unit))
 
     return compare
 
@@ -132,12 +138,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, id_col: str = "doc
     unit = byte_unit(length)
     texts = keyed_texts(docs, id_col, text_col)
     runs = repeated_runs(texts, unit)
-    compared = (run_contents(texts, runs, unit).groupBy("shard", "part").applyInArrow(_compare(unit), MARKS_SQL)).checkpoint()
-    across = compared.filter("digest is not null")
-    twice = across.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
     spans = (runs.filter("n > 1").select("doc", "copy", "first", "last")
-             .unionByName(compared.filter("digest is null").drop("digest"))
-             .unionByName(across.join(twice, "digest").drop("digest")))
+             .unionByName(compared_spans(run_contents(texts, runs, unit), _compare(unit), later_only=False)))
     return join_spans(texts, spans).mapInArrow(
         _cut(unit), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
