@@ -109,6 +109,33 @@ def test_passages_split_over_parts_give_the_same_result(docs, operator, monkeypa
     assert Counter(operator(docs, 20).drop("kept").collect()) == Counter(whole)
 
 
+def test_texts_that_share_an_id_all_stay(spark):
+    a, b = "one two three four five six", "seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(1, a, 5), (2, a, 6), (2, b, 7), (2, b, 7), (None, b, 8)], "doc_id long, text string, _id int")
+    stay = near_dedup.drop_near_duplicates(docs)
+    assert stay.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in stay.collect()) == Counter([(1, a), (2, b), (None, b)])
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark):
+    names = ["mix", "_size", "_key", "_cut", "Size", "row", "copies", "_row", "_id"]
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 7).cast("int")).alias("text"),
+                                  F.lit("s").alias("source"), *[F.concat(F.lit(n), "id").alias(n) for n in names])
+    for out in (near_dedup.drop_near_duplicates(docs), mixing.mix_documents(docs)):
+        assert out.columns == docs.columns
+        assert all(r[n] == f"{n}{r.doc_id}" for r in out.collect() for n in names)
+    sharded = sharding.shard_documents(mixing.mix_documents(docs))
+    assert sorted(c.lower() for c in sharded.columns).count("size") == 1
+    assert all(r[n] == f"{n}{r.doc_id}" for r in sharded.collect() for n in names if n != "Size")
+
+
+def test_long_addresses_take_no_longer_per_character(spark):
+    pages = spark.createDataFrame([(0, "http://x.org/fr/" + "ab😀" * 30000), (1, "http://y.net/")], "page_id long, url string")
+    assert [r.verdict for r in url_filter.judge_urls(pages).orderBy("page_id").collect()] == ["allow", "block"]
+    (grams,) = spark.createDataFrame([("a😀é",)], "address string").select(url_filter._grams(F.col("address"), 1)).first()
+    assert grams == ["\0a", "a😀", "😀é", "é\0"]
+
+
 def test_suffix_array_and_prefixes():
     text = b"banana\0bandana\0" + b"ab" * 40 + b"\0"
     codes = np.frombuffer(text, np.uint8).astype(np.int64)

@@ -101,23 +101,27 @@ def _small(per_source: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_SOURCES else stored
 
 
-def with_taken_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                     weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0,
-                     seed: int = 17) -> DataFrame:
+def _taken(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+           weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
+    """Columns row, a struct of the document's own columns, and mix."""
+    cuts = _small(mix_cuts(docs, id_col, text_col, source_col, weights, share, max_epochs, seed))
+    cuts = cuts.select(F.struct(*cuts.columns).alias("cut"))
+    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source_col).alias("own_source"),
+                        word_count(F.col(text_col)).alias("size"), _mix_key(id_col, text_col, seed).alias("key"))
+    last = (F.when(F.col("key") < F.col("cut.cut_key"), F.col("size"))
+            .when(F.col("key") == F.col("cut.cut_key"), F.least("size", "cut.cut_words")).otherwise(0))
+    mix = F.struct("size", "cut.source_size", "cut.target", (F.col("size") * F.col("cut.epochs") + last).alias("taken"))
+    return sized.join(cuts, F.col("own_source").eqNullSafe(F.col("cut.source"))).select("row", mix.alias("mix"))
+
+
+def with_taken_words(docs: DataFrame, **options) -> DataFrame:
     """The documents plus ``mix``: a struct of size, source_size, target and the words taken, repeats counted.
 
     Only the document at a source's cut is taken in part, so a source's taken words equal its
-    rounded target (but for rows that repeat exactly at the cut).
+    rounded target (but for rows that repeat exactly at the cut). A column ``mix`` of the input is replaced.
+    Options are those of :func:`mix_cuts`.
     """
-    cuts = _small(mix_cuts(docs, id_col, text_col, source_col, weights, share, max_epochs, seed))
-    cuts = cuts.select(F.struct(*cuts.columns).alias("_cut"))
-    sized = docs.withColumn("_size", word_count(F.col(text_col))).withColumn("_key", _mix_key(id_col, text_col, seed))
-    last = (F.when(F.col("_key") < F.col("_cut.cut_key"), F.col("_size"))
-            .when(F.col("_key") == F.col("_cut.cut_key"), F.least("_size", "_cut.cut_words")).otherwise(0))
-    mix = F.struct(F.col("_size").alias("size"), "_cut.source_size", "_cut.target",
-                   (F.col("_size") * F.col("_cut.epochs") + last).alias("taken"))
-    joined = sized.join(cuts, sized[source_col].eqNullSafe(F.col("_cut.source")))
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"], mix.alias("mix"))
+    return _taken(docs, **options).select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "mix"], "mix")
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
@@ -126,9 +130,9 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Texts stay whole: the document at a cut is repeated once more if at least half of it fits.
     """
     copies = F.when(F.col("mix.size") > 0, F.round(F.col("mix.taken") / F.greatest("mix.size", F.lit(1)))).otherwise(0)
-    taken = with_taken_words(docs, **options).withColumn("_copies", copies.cast("int")).filter("_copies > 0")
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    taken = _taken(docs, **options).select("row", copies.cast("int").alias("copies")).filter("copies > 0")
+    repeated = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def mixed_word_budget(spark, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.hashing import mixed, span_hashes, window_hashes, word_hashes
+from tidemark.operators.ranking import global_row_number
 from tidemark.session import work_dir
 
 BANDS, ROWS = 24, 4
@@ -185,18 +186,39 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) ->
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(words, percent), "a long, b long"))
 
 
+def _ids_by_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Columns row, doc_id and text, in which different texts never share an id.
+
+    One of the texts of an id keeps it, the others get new ids above all others.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).cast("long").alias("doc_id"),
+                       F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("copy"))
+    shared = (rows.filter("doc_id is not null").groupBy("doc_id").agg(F.min("copy").alias("own"), F.max("copy").alias("other"))
+              .filter("own < other").select("doc_id", "own").checkpoint())
+    if shared.isEmpty():
+        return rows.drop("copy")
+    others = rows.join(shared, "doc_id").filter("copy != own").select("doc_id", "copy").distinct()
+    numbered = global_row_number(others, ["doc_id", "copy"], "number").checkpoint()
+    highest = rows.agg(F.max("doc_id")).first()[0]
+    return (rows.join(numbered, ["doc_id", "copy"], "left")
+            .select("row", F.coalesce(F.lit(highest) + F.col("number"), F.col("doc_id")).alias("doc_id"), "text"))
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                          percent: int = 80) -> DataFrame:
-    """The documents without those that another one stands for; of rows that repeat an id, one stays."""
-    found = near_duplicates(docs, id_col, text_col, words, percent)
-    flags = (found.filter("doc_id is not null").groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.bool_and("kept").alias("_kept"), (F.count("*") > 1).alias("_repeated"))
-             .filter("_repeated or not _kept")).checkpoint()
-    once = docs.join(flags, docs[id_col] == flags["_id"], "left_anti")
-    repeated = flags.filter("_kept")
-    if repeated.isEmpty():
-        return once
-    return once.unionByName(docs.join(repeated, docs[id_col] == repeated["_id"], "left_semi").dropDuplicates([id_col]))
+    """The documents without those that another one stands for; of rows that repeat id and text, one stays.
+
+    Different texts under one id are documents of their own.
+    """
+    rows = _ids_by_text(docs, id_col, text_col)
+    found = near_duplicates(rows, "doc_id", "text", words, percent)
+    flags = (found.filter("doc_id is not null").groupBy("doc_id")
+             .agg(F.bool_and("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+             .filter("repeated or not kept")).checkpoint()
+    stay, repeated = rows.join(flags, "doc_id", "left_anti").select("row"), flags.filter("kept")
+    if not repeated.isEmpty():
+        stay = stay.unionByName(rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row"))
+    return stay.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def near_duplicate_documents(spark, data_dir: str) -> DataFrame:

@@ -62,15 +62,16 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     work_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     added = ("size", "text_crc32", "law", "shard", "slot", "grown_shard")
-    kept = [c for c in docs.columns if c not in added]
-    keyed = docs.withColumns({"_size": F.octet_length(text).cast("long") + 1, "_key": _sort_key(id_col, text),
-                              "_crc": F.crc32(text.cast("binary"))})
+    kept = [c for c in docs.columns if c.lower() not in added]
+    keyed = docs.select(F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in kept]).alias("_row"), F.col(id_col).alias("_id"),
+                        (F.octet_length(text).cast("long") + 1).alias("_size"), _sort_key(id_col, text).alias("_key"),
+                        F.crc32(text.cast("binary")).alias("_crc"))
     total, rows = keyed.agg(F.sum("_size"), F.count("*")).first()
     splitters = sampled_splitters(keyed, total, shards * RANGES_PER_SHARD) if rows else []
     # a range is sorted in cells, so that no task sorts more than about a million rows at any scale
     cells = 1 + rows // (shards * RANGES_PER_SHARD * ROWS_PER_CELL)
     placed = keyed.withColumns({"_range": range_of(F.col("_key"), splitters),
-                                "_cell": F.pmod(F.xxhash64(F.lit(7), F.col(id_col)), F.lit(cells)).cast("int")})
+                                "_cell": F.pmod(F.xxhash64(F.lit(7), F.col("_id")), F.lit(cells)).cast("int")})
 
     # at most ranges x cells rows from here to the join
     totals = placed.groupBy("_range", "_cell").agg(F.sum("_size").alias("bytes"), F.count("*").alias("rows"))
@@ -84,10 +85,10 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     before = Window.partitionBy("_shard").orderBy("_range", "_cell").rowsBetween(Window.unboundedPreceding, -1)
     cells_at = spans.select("_range", "_cell", "_shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset"))
 
-    within = Window.partitionBy("_range", "_cell").orderBy("_key", F.col(id_col))
+    within = Window.partitionBy("_range", "_cell").orderBy("_key", "_id")
     return (placed.join(F.broadcast(cells_at) if cells == 1 else cells_at, ["_range", "_cell"])
             .withColumn("_slot", F.col("_offset") + F.row_number().over(within) - 1)
-            .select(*[F.col(f"`{c}`") for c in kept], F.col("_size").alias("size"),
+            .select(*[F.col("_row").getField(c).alias(c) for c in kept], F.col("_size").alias("size"),
                     F.col("_crc").alias("text_crc32"), F.lit("bytes").alias("law"),
                     F.col("_shard").alias("shard"), F.col("_slot").cast("long").alias("slot"),
                     F.lit(None).cast("int").alias("grown_shard")))

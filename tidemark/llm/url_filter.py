@@ -51,8 +51,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 def _grams(address: Column, order: int) -> Column:
     """Each character of the address, and the end mark, with the ``order`` characters before it."""
-    padded = F.concat(F.lit(EDGE * order), address, F.lit(EDGE))
-    return F.transform(F.sequence(F.lit(1), F.length(address) + 1), lambda i: F.substring(padded, i, F.lit(order + 1)))
+    # a lambda's argument is computed once, what stands inside a lambda for every character
+    characters = F.array(F.split(F.concat(F.lit(EDGE * order), address, F.lit(EDGE)), ""))
+    place = F.sequence(F.lit(1), F.length(address) + 1)
+    return F.transform(characters, lambda all_: F.transform(place, lambda i: F.array_join(F.slice(all_, i, order + 1), "")))[0]
 
 
 def markov_ratios(addresses: DataFrame, order: int = 5) -> DataFrame:
