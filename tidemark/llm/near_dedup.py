@@ -36,6 +36,7 @@ from tidemark.session import work_dir
 BANDS, ROWS = 24, 4
 BINS = BANDS * ROWS
 BITMAP_BITS = 1024
+BROADCAST_IDS = 1_000_000
 BLOCK = 400     # members of a bucket that one task compares with as many others
 # row i: the order in which bin i, when empty, looks for a full bin
 _DONORS = np.argsort(np.random.default_rng(3).random((BINS, BINS)), axis=1)
@@ -215,7 +216,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     flags = (found.filter("doc_id is not null").groupBy("doc_id")
              .agg(F.bool_and("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
              .filter("repeated or not kept")).checkpoint()
-    stay, repeated = rows.join(flags, "doc_id", "left_anti").select("row"), flags.filter("kept")
+    # while the ids to drop are few, the texts stay where they are
+    known = F.broadcast(flags) if flags.count() <= BROADCAST_IDS else flags
+    stay, repeated = rows.join(known, "doc_id", "left_anti").select("row"), flags.filter("kept")
     if not repeated.isEmpty():
         stay = stay.unionByName(rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row"))
     return stay.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
