@@ -46,7 +46,10 @@ def empty(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows, empty):
+@pytest.mark.parametrize("block", [400, 1])
+def test_near_duplicates_match_all_pairs(docs, rows, empty, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+
     def shingles(text):
         w = (text or "").encode().lower().split()
         return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
@@ -70,6 +73,19 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_pages_of_one_template_are_compared_by_their_rare_shingles(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    rng = random.Random(5)
+    # made-up pages: a common frame around words of their own, some of them edited copies of others
+    frame = _words(rng, 12)
+    own = [_words(rng, 25) for _ in range(150)]
+    own += [words[:-1] + ["edited"] for words in own[:60]]
+    texts = [" ".join(frame + words) for words in own] + [f"page not found here {i}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, words=4).collect()}
+    assert got == {i: i - 150 if 150 <= i < 210 else i for i in range(len(texts))}
+
+
 def test_repeated_bytes_match_brute_force(docs, rows, empty):
     bodies = [(r[1] or "").encode() for r in rows]
     counts = Counter(b[i:i + 60] for b in bodies for i in range(len(b) - 59))

@@ -12,7 +12,12 @@ A star can miss a link between two members that are both unlike its centre. So i
 members are not all connected yet, the members of different components are compared by a bitmap
 each: the bits in which two bitmaps differ are no more than the shingles in which the sets do. That
 bound loses no link and takes a few machine instructions, and only pairs that pass it become rows
-and are confirmed. Large buckets are compared in blocks, so no task holds a whole bucket.
+and are confirmed.
+
+Comparing all members of a crowded bucket, such as pages made from one template, would grow with the
+square of their number. Two sets that are alike enough must share one of their rarest shingles, so
+members of crowded buckets meet under these instead: template pages share only the common ones.
+Groups that are still large are compared in blocks, so no task holds a whole one.
 
 Texts that are null or have no words have an empty set and are linked with nothing. Rows without an
 id cannot be named: they are linked with nothing and always kept. Rows that repeat an id with equal
@@ -37,7 +42,7 @@ BANDS, ROWS = 24, 4
 BINS = BANDS * ROWS
 BITMAP_BITS = 1024
 BROADCAST_IDS = 1_000_000
-BLOCK = 400     # members of a bucket that one task compares with as many others
+BLOCK = 400     # members of a bucket that one task compares with as many others; more make it crowded
 # row i: the order in which bin i, when empty, looks for a full bin
 _DONORS = np.argsort(np.random.default_rng(3).random((BINS, BINS)), axis=1)
 _BAND = np.arange(BANDS, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
@@ -111,6 +116,41 @@ def _confirm(words: int, percent: int):
     return confirm
 
 
+def _listed_shingles(words: int):
+    schema = pa.schema([("id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), words).view(np.int64) for text in batch.column("text")]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], schema=schema)
+
+    return listed
+
+
+def _by_rare_shingles(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """The members with their rarest shingles as buckets: any two that can be linked share one.
+
+    A set of n shingles shares at least ``percent`` of them with any set that it is linked with. In an
+    order that all sets follow, both then have a shared one among their first n - shared + 1. Shingles of
+    more than ``BLOCK`` sets come last, the most frequent at the end.
+    """
+    needed = texts.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    listed = needed.mapInArrow(_listed_shingles(words), "id long, shingles array<long>").checkpoint()
+    single = listed.select("id", F.explode("shingles").alias("shingle"))
+    frequent = single.groupBy("shingle").agg(F.count("*").alias("sets")).filter(F.col("sets") > BLOCK).checkpoint()
+    order = F.struct(F.coalesce("sets", F.lit(0)).alias("sets"), "shingle")
+    ranked = single.join(frequent, "shingle", "left").groupBy("id").agg(F.sort_array(F.collect_list(order)).alias("order"))
+    first = F.expr(f"slice(order.shingle, 1, size(order) - cast(ceil(size(order) * {percent} / 100) as int) + 1)")
+    return ranked.select("id", F.explode(first).alias("bucket")).join(members, "id").select("bucket", "id", "n", "component")
+
+
+def _across_components(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with the number of ``members`` there."""
+    several = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+               .filter("low < high").select("bucket", "members"))
+    return members.join(several, "bucket")
+
+
 def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of each bucket's most central member with all others."""
     centres = members.groupBy("bucket").agg(F.min(F.struct("place", "id", "n")).alias("c"))
@@ -162,9 +202,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = _confirmed(texts, _star_pairs(members, percent).checkpoint(), words, percent).checkpoint()
     components = connected_components(links).withColumnRenamed("node", "id").checkpoint()
     members = members.drop("place").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    unconnected = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .filter("low < high").select("bucket"))
-    members = members.join(unconnected, "bucket").checkpoint()
+    members = _across_components(members).checkpoint()
+    crowded = members.filter(F.col("members") > BLOCK).select("id", "n", "component").distinct().checkpoint()
+    if not crowded.isEmpty():
+        rare = _across_components(_by_rare_shingles(texts, crowded, words, percent))
+        members = members.filter(F.col("members") <= BLOCK).unionByName(rare).checkpoint()
     bitmaps = (usable.select(F.col("doc_id").alias("id"), "bitmap").join(members.select("id").distinct(), "id", "left_semi")
                .dropDuplicates(["id"]))
     rest = _confirmed(texts, _rest_pairs(members.join(bitmaps, "id"), percent).checkpoint(), words, percent)
