@@ -1,16 +1,23 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.segmentation import centroid_distance, fit_kmeans
+from tidemark.operators.segmentation import best_k, centroid_distance, fit_kmeans, silhouettes
 from tidemark.plans import segments
 
 
-def test_kmeans_recovers_planted_clusters(spark):
+def test_planted_clusters_and_their_number_are_recovered(spark):
     rng = np.random.default_rng(0)
     centres = np.array([[0, 0], [8, 8], [0, 8]], float)
     rows = [(i, [float(v) for v in centres[i % 3] + rng.normal(scale=0.3, size=2)]) for i in range(90)]
     df = spark.createDataFrame(rows, "player_id long, vec array<double>")
-    seg = fit_kmeans(df, 3, (1, 2, 3))
+    fits = fit_kmeans(df, [1, 2, 3, 4, 5], 4)
+    scores = silhouettes(df, fits)
+    assert best_k(scores) == 3 and scores[1] is None and scores[3] > 0.95
+    x = np.array([v for _, v in rows])
+    assert fits[1].cost == pytest.approx(((x - x.mean(0)) ** 2).sum())
+    assert fits[3].cost == pytest.approx(sum(((x[i::3] - x[i::3].mean(0)) ** 2).sum() for i in range(3)))
+    seg = fits[3]
     got = centroid_distance(seg.assign(df), seg).collect()
     by_cluster = {}
     for r in got:
