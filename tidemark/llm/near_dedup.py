@@ -134,8 +134,7 @@ def _by_rare_shingles(texts: DataFrame, members: DataFrame, words: int, percent:
     order that all sets follow, both then have a shared one among their first n - shared + 1. Shingles of
     more than ``BLOCK`` sets come last, the most frequent at the end.
     """
-    needed = texts.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    listed = needed.mapInArrow(_listed_shingles(words), "id long, shingles array<long>").checkpoint()
+    listed = _texts_of(texts, members.select(F.col("id").alias("doc_id"))).mapInArrow(_listed_shingles(words), "id long, shingles array<long>").checkpoint()
     single = listed.select("id", F.explode("shingles").alias("shingle"))
     frequent = single.groupBy("shingle").agg(F.count("*").alias("sets")).filter(F.col("sets") > BLOCK).checkpoint()
     order = F.struct(F.coalesce("sets", F.lit(0)).alias("sets"), "shingle")
@@ -220,10 +219,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """One text per id in ``ids``; while these are few, the other texts are not shuffled."""
+    known = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return texts.join(known, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs that are linked, judged on the full shingle sets of both texts."""
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    needed = texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    needed = _texts_of(texts, ids.checkpoint()).checkpoint()
     return (pairs.join(needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(words, percent), "a long, b long"))
