@@ -95,3 +95,17 @@ def test_position_silhouette_matches_numpy(spark, sf001):
         assert got[r[1]] == pytest.approx((b - a) / max(a, b))
     out = similarity.position_silhouette(spark, sf001).collect()
     assert all(r.silhouette is None or -1 <= r.silhouette <= 1 for r in out)
+
+
+def test_nearest_rows_are_exact_with_ties_across_slices_and_blocks(spark):
+    from tidemark.operators.pairs import SLICE_ROWS, top_k_cosine
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(size=(2 * SLICE_ROWS + 9, 3)))      # whole numbers: many equal directions, some zero vectors
+    ids = rng.permutation(len(x))
+    df = spark.createDataFrame([(1, int(i), [float(c) for c in v]) for i, v in zip(ids, x)], "g int, id long, vec array<double>")
+    want = _exact_top(ids, x, 4)
+    for block_rows in (100, 8192):
+        got = {}
+        for r in top_k_cosine(df, ["g"], "id", "vec", 4, block_rows).orderBy("id", "rank").collect():
+            got.setdefault(r.id, []).append(r.neighbor_id)
+        assert got == {i: [n for n, _ in lst] for i, lst in want.items()}

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_ROWS = 2048
+NEIGHBOUR_BLOCK_ROWS = 8192     # nearest rows are found a slice of anchors at a time, so their blocks can be larger
+SLICE_ROWS = 256
 
 
 def _blocked(df: DataFrame, by: Sequence[str], key: str, block_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -114,8 +116,36 @@ def _blocked_between(queries: DataFrame, targets: DataFrame, by: Sequence[str],
     return q, t
 
 
+def _nearest_in_block(xa: np.ndarray, ka: np.ndarray, xb: np.ndarray, kb: np.ndarray,
+                      k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the ``k`` targets nearest to each anchor, and their similarities; ``kb`` must be sorted."""
+    na, nb = (np.where(n > 0, n, 1.0) for n in (np.linalg.norm(xa, axis=1), np.linalg.norm(xb, axis=1)))
+    found = []
+    for start in range(0, len(xa), SLICE_ROWS):
+        part = slice(start, start + SLICE_ROWS)
+        sim = xa[part] @ xb.T
+        sim /= na[part, None] * nb
+        first, last = np.searchsorted(kb, ka[part]), np.searchsorted(kb, ka[part], side="right")
+        for i in np.flatnonzero(last > first):
+            sim[i, first[i]:last[i]] = -np.inf      # never itself
+        if k < len(xb):
+            least = np.partition(sim, len(xb) - k, axis=1)[:, len(xb) - k]
+            # a little less than the k-th, because similarities that are equal when rounded are ties
+            rows, cols = np.nonzero(sim >= least[:, None] - 2e-12)
+        else:
+            rows, cols = np.indices(sim.shape).reshape(2, -1)
+        value = sim[rows, cols]
+        order = np.lexsort((cols, -np.round(value, 12), rows))
+        rows, cols, value = rows[order], cols[order], value[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        keep = (place < k) & (value != -np.inf)
+        found.append((rows[keep] + start, cols[keep], value[keep]))
+    rows, cols, value = (np.concatenate(x) for x in zip(*found))
+    return rows, cols, value
+
+
 def top_k_cosine_between(queries: DataFrame, targets: DataFrame, by: Sequence[str], key: str, vec: str,
-                         k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                         k: int = 10, block_rows: int = NEIGHBOUR_BLOCK_ROWS) -> DataFrame:
     """Per query row, the k most cosine-similar target rows of the same group (never itself).
 
     Returns ``by`` (of the target side), ``key``, ``neighbor_id`` and ``similarity`` with at most k
@@ -131,19 +161,10 @@ def top_k_cosine_between(queries: DataFrame, targets: DataFrame, by: Sequence[st
     def kernel(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if len(a) == 0 or len(b) == 0:
             return pd.DataFrame(columns=schema.fieldNames())
-        xa, xb = _matrix(a, vec), _matrix(b, vec)
-        na, nb = np.linalg.norm(xa, axis=1), np.linalg.norm(xb, axis=1)
-        denom = na[:, None] * nb[None, :]
-        sim = np.where(denom > 0, (xa @ xb.T) / np.where(denom > 0, denom, 1.0), 0.0)
-        ka, kb = a[key].to_numpy(), b[key].to_numpy()
-        rounded = np.round(sim, 12)
-        rows = []
-        for i in range(len(a)):
-            order = np.lexsort((kb, -rounded[i]))
-            picked = [j for j in order if kb[j] != ka[i]][:k]
-            for j in picked:
-                rows.append((*[a[c].iloc[i] for c in by], ka[i], kb[j], float(sim[i, j])))
-        return pd.DataFrame(rows, columns=schema.fieldNames())
+        b = b.sort_values(key)
+        rows, cols, similarity = _nearest_in_block(_matrix(a, vec), a[key].to_numpy(), _matrix(b, vec), b[key].to_numpy(), k)
+        out = a[[*by, key]].iloc[rows].reset_index(drop=True)
+        return out.assign(neighbor_id=b[key].to_numpy()[cols], similarity=similarity)
     keys = [*by, "_a", "_b"]
     return q.groupBy(*keys).cogroup(t.groupBy(*keys)).applyInPandas(kernel, schema)
 
@@ -158,6 +179,6 @@ def keep_top_k(cand: DataFrame, by: Sequence[str], key: str, k: int) -> DataFram
 
 
 def top_k_cosine(df: DataFrame, by: Sequence[str], key: str, vec: str, k: int = 10,
-                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = NEIGHBOUR_BLOCK_ROWS) -> DataFrame:
     """Exact top-k most cosine-similar other rows per row within each group."""
     return keep_top_k(top_k_cosine_between(df, df, by, key, vec, k, block_rows), by, key, k)
