@@ -9,11 +9,10 @@ set times the season's players, not with the square of the season.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.pairwise import fit_pairwise
 from tidemark.operators.ranking import global_row_number, ndcg_at
 from tidemark.operators.scaling import standardize
 from tidemark.plans.careers import relevance
@@ -44,22 +43,7 @@ def learn_to_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     seasons = sorted(r[0] for r in items.select("season").distinct().collect())
     train_s = seasons[:-HOLDOUT_SEASONS] if len(seasons) > HOLDOUT_SEASONS else seasons
     tr = items.where(F.col("season").isin(train_s))
-    hi = tr.where(F.col("relevance") >= 1).select("season", F.col("player_id").alias("i"), F.col("relevance").alias("ri"),
-                                                  *[F.col(c).alias(f"i_{c}") for c in zf])
-    lo = tr.select("season", F.col("player_id").alias("j"), F.col("relevance").alias("rj"),
-                   *[F.col(c).alias(f"j_{c}") for c in zf])
-    pairs = hi.join(lo, "season").where(F.col("ri") > F.col("rj"))
-    w = F.pow(F.lit(2.0), F.col("ri")) - F.pow(F.lit(2.0), F.col("rj"))
-    pos = pairs.select(*[(F.col(f"i_{c}") - F.col(f"j_{c}")).alias(c) for c in zf], F.lit(1.0).alias("label"),
-                       w.alias("w"))
-    neg = pairs.select(*[(F.col(f"j_{c}") - F.col(f"i_{c}")).alias(c) for c in zf], F.lit(0.0).alias("label"),
-                       w.alias("w"))
-    data = VectorAssembler(inputCols=zf, outputCol="features").transform(pos.unionByName(neg))
-    if data.limit(1).count() == 0:
-        coef = [0.0] * len(zf)
-    else:
-        coef = LogisticRegression(fitIntercept=False, weightCol="w", regParam=0.01, maxIter=100).fit(data) \
-            .coefficients.toArray().tolist()
+    coef = fit_pairwise(tr, "season", "relevance", zf)
     score = sum(F.lit(float(b)) * F.col(c) for b, c in zip(coef, zf))
     s = items.withColumn("score", score)
     # rank within season from one global order minus the season's offset: no season in one task
