@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +66,15 @@ def test_exemplars_are_nearest_three(spark, sf001):
         lst.sort(key=lambda r: (round(r.distance, 12), r.player_id))
         assert [r.typical_rank for r in lst[:3]] == list(range(1, min(3, len(lst)) + 1))
         assert all(r.typical_rank is None for r in lst[3:])
+
+
+def test_parallel_fits_have_job_properties_of_their_own(spark):
+    from tidemark.operators.segmentation import _side_by_side
+    sc = spark.sparkContext
+
+    def own(i):
+        sc.setLocalProperty("tidemark.test", str(i))
+        time.sleep(0.2)
+        return sc.getLocalProperty("tidemark.test")
+
+    assert _side_by_side(spark, own, list(range(8))) == [str(i) for i in range(8)]
